@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.plans import stream_sql as q
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sources.schemas import SOCKET_LINES
 from tallyflow.streaming import words
@@ -26,63 +27,18 @@ WATERMARK = "10 seconds"
 TTL_S = 10
 GAP = "10 seconds"
 
-_TOKENS = ("CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[] "
-           "ELSE string_split(rtrim(value, ' '), ' ') END")
 # Token occurrences with their arrival time in epoch microseconds.
-_EVENTS = f"SELECT epoch_us(timestamp) AS us, unnest({_TOKENS}) AS word FROM socket_lines"
-
-BATCH_WORD_COUNTS_SQL = f"""
-SELECT make_timestamp((us // 5000000) * 5000000) AS batch_start, word, count(*)::BIGINT AS cnt
-FROM ({_EVENTS}) GROUP BY ALL
-"""
-
-SLIDING_WORD_COUNTS_SQL = f"""
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end, word,
-       count(*)::BIGINT AS cnt
-FROM (SELECT word, (us // 5000000 - k) * 5000000 AS s FROM ({_EVENTS}), (VALUES (0), (1)) t(k))
-GROUP BY ALL
-"""
-
-RUNNING_WORD_COUNTS_SQL = f"SELECT word, count(*)::BIGINT AS total FROM ({_EVENTS}) GROUP BY word"
-
-RUNNING_COUNTS_COMPLETE_SQL = f'SELECT word AS value, count(*)::BIGINT AS "count" FROM ({_EVENTS}) GROUP BY word'
-
-WINDOW_DEDUP_SQL = f"""
-SELECT DISTINCT make_timestamp((us // 10000000) * 10000000) AS window_start,
-       make_timestamp((us // 10000000) * 10000000 + 10000000) AS window_end, word
-FROM ({_EVENTS})
-"""
-
-WORD_SESSIONS_SQL = f"""
-SELECT word, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 10000000) AS session_end,
-       count(*)::BIGINT AS cnt
-FROM (SELECT word, us, sum(brk) OVER (PARTITION BY word ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid
-      FROM (SELECT word, us, CASE WHEN us - lag(us) OVER (PARTITION BY word ORDER BY us) > 10000000
-                                  THEN 1 ELSE 0 END AS brk FROM ({_EVENTS})))
-GROUP BY word, sid
-"""
-
-# Per word and 5-second interval: occurrences, first and last time, and the run they belong to.
-_TTL_RUNS = f"""
-SELECT *, sum(brk) OVER (PARTITION BY word ORDER BY iv ROWS UNBOUNDED PRECEDING) AS run
-FROM (SELECT *, CASE WHEN lo - lag(hi) OVER (PARTITION BY word ORDER BY iv) > 10000000
-                     THEN 1 ELSE 0 END AS brk
-      FROM (SELECT word, us // 5000000 AS iv, count(*) AS n, min(us) AS lo, max(us) AS hi
-            FROM ({_EVENTS}) GROUP BY word, iv))
-"""
-
-TTL_WORD_COUNTS_SQL = f"""
-SELECT make_timestamp(iv * 5000000) AS batch_start, word,
-       (sum(n) OVER (PARTITION BY word, run ORDER BY iv ROWS UNBOUNDED PRECEDING))::BIGINT AS total
-FROM ({_TTL_RUNS})
-"""
-
-TTL_EXPIRY_NOTICES_SQL = f"""
-SELECT word, make_timestamp(max(hi)) AS last_seen, sum(n)::BIGINT AS total
-FROM ({_TTL_RUNS}) GROUP BY word, run
-HAVING max(hi) + 10000000 < (SELECT max(epoch_us(timestamp)) FROM socket_lines)
-"""
-
+_EVENTS = f"SELECT epoch_us(timestamp) AS us, unnest({q.tokens_sql('value')}) AS word FROM socket_lines"
+_LATEST = "SELECT max(epoch_us(timestamp)) FROM socket_lines"
+
+BATCH_WORD_COUNTS_SQL = q.interval_counts_sql(_EVENTS)
+SLIDING_WORD_COUNTS_SQL = q.sliding_counts_sql(_EVENTS)
+RUNNING_WORD_COUNTS_SQL = q.running_counts_sql(_EVENTS)
+RUNNING_COUNTS_COMPLETE_SQL = q.running_counts_sql(_EVENTS, "value", "count")
+WINDOW_DEDUP_SQL = q.window_dedup_sql(_EVENTS)
+WORD_SESSIONS_SQL = q.sessions_sql(_EVENTS)
+TTL_WORD_COUNTS_SQL = q.ttl_counts_sql(_EVENTS)
+TTL_EXPIRY_NOTICES_SQL = q.expiry_notices_sql(_EVENTS, _LATEST)
 SOCKET_ARCHIVE_SQL = "SELECT value, timestamp FROM socket_lines"
 
 
