@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from tallyflow.functions.text import tokens
 from tallyflow.operators import counts, sketches
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, table_path
+from tallyflow.sinks.count_table import CountTable
 from tallyflow.sinks.tables import write_table
+from tallyflow.sources.schemas import CORPUS_LINES
 from tallyflow.sources.tables import read_table
-from tallyflow.functions.text import tokens
+from tallyflow.streaming.runner import AVAILABLE_NOW, run_until_done, start
+from tallyflow.streaming.sources import file_stream
 
 TOP_K = 10
 MIN_COUNT = 2
@@ -96,3 +102,34 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent-items sketch of the ten most frequent tokens: word, cnt_est."""
     words = _lines(spark, folder).select(F.explode(tokens("line")).alias("word"))
     return sketches.approx_top_k(words, "word", TOP_K)
+
+
+# Incremental merge ----------------------------------------------------------------
+
+
+def word_totals_table(run_dir: str) -> CountTable:
+    """Word counts that remember which files they contain."""
+    return CountTable(f"{run_dir}/word_counts", ["word"], [T.StringType()], source="file_name")
+
+
+def merge_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Merge the token counts of newly arrived files into a persistent word-count table.
+
+    ``lines`` is a stream of corpus lines (file_name, line).  Files already in
+    the table are skipped, so a file delivered again is not counted twice, and
+    each merge is keyed by its batch id, so a retried batch replaces itself.
+    """
+    table = word_totals_table(run_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        per_file = counts.word_count(batch, by=["file_name"])
+        table.merge(per_file, batch_id, sources=batch.select("file_name"))
+
+    run_until_done(start(lines, merge, f"{run_dir}/checkpoint", "append", trigger or AVAILABLE_NOW))
+    return table.current(lines.sparkSession)
+
+
+def word_count_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts kept current by merging arriving files into a table."""
+    lines = file_stream(spark, table_path(folder, "corpus_lines"), CORPUS_LINES)
+    return merge_word_counts(lines, new_run_dir(spark, "word_count_incremental_merge"))

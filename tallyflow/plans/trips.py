@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tallyflow.operators import counts, sketches, trips
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, table_path
+from tallyflow.sinks.batches import BatchTable
 from tallyflow.sinks.tables import write_table
+from tallyflow.sources.schemas import RAW_TRIPS, TRIPS
 from tallyflow.sources.tables import read_table
+from tallyflow.streaming.runner import AVAILABLE_NOW, run_until_done, start
+from tallyflow.streaming.sources import file_stream
 
 TOP_K = 10
 
@@ -209,3 +215,47 @@ def borough_trip_duration(spark: SparkSession, folder: str) -> DataFrame:
 def license_borough_cost_time(spark: SparkSession, folder: str) -> DataFrame:
     """Time cost per licence and pickup borough of the zoned trip records."""
     return trips.license_borough_cost(zoned_trips_validate(spark, folder))
+
+
+# Streaming cleansing ----------------------------------------------------------------
+
+
+def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw trip files as a stream, every column read as text."""
+    return file_stream(spark, path, RAW_TRIPS, max_files_per_trigger)
+
+
+class TripCleansing:
+    """Cleanse arriving raw trip files into a clean table and a quarantine.
+
+    Each micro-batch is typed once, then split; both tables are written per
+    batch id, so a retried batch overwrites its own rows.
+    """
+
+    def __init__(self, run_dir: str):
+        self.run_dir = run_dir.rstrip("/")
+        self.clean = BatchTable(f"{self.run_dir}/clean")
+        self.quarantine = BatchTable(f"{self.run_dir}/quarantine")
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        typed = trips.typed_trips(batch)
+        self.quarantine.write(typed.where(F.col("reason").isNotNull()).select(*trips.RAW_TRIP_COLUMNS, "reason"),
+                              batch_id)
+        self.clean.write(typed.where(F.col("reason").isNull()).select(*trips.TRIP_COLUMNS), batch_id)
+
+    def run(self, raw: DataFrame, trigger: dict | None = None) -> DataFrame:
+        run_until_done(start(raw, self._handle, f"{self.run_dir}/checkpoint", "append", trigger or AVAILABLE_NOW))
+        return self.clean_table(raw.sparkSession)
+
+    def clean_table(self, spark: SparkSession) -> DataFrame:
+        return self.clean.read(spark, TRIPS).drop("batch_id")
+
+    def quarantine_table(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType(list(RAW_TRIPS.fields) + [T.StructField("reason", T.StringType())])
+        return self.quarantine.read(spark, schema).drop("batch_id")
+
+
+def stream_trip_cleansing(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips appended as raw trip files arrive; rejected rows go to a quarantine."""
+    job = TripCleansing(new_run_dir(spark, "stream_trip_cleansing"))
+    return job.run(trip_stream(spark, table_path(folder, "raw_trips")))

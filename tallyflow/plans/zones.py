@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.operators import trips, zones
-from tallyflow.session import new_run_dir
+from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.tables import write_table
+from tallyflow.sources.schemas import RAW_TRIPS
 from tallyflow.sources.tables import read_table
+from tallyflow.streaming.pipelines import AppendOnly
+from tallyflow.streaming.sources import file_stream
 
 
 def zone_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +63,20 @@ def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips picked up in each zone, including zones with none."""
     clean = trips.clean_trips(read_table(spark, folder, "raw_trips"))
     return zones.zone_pickups(clean, zone_index(spark, folder))
+
+
+def zone_trips_stream(raw: DataFrame, index: zones.ZoneIndex, run_dir: str,
+                      trigger: dict | None = None) -> DataFrame:
+    """Tag arriving raw trips with zones and append the zoned ones exactly once.
+
+    The zone index is a static table joined to every micro-batch; it is
+    broadcast when its measured size allows, so trip rows are never shuffled.
+    """
+    tagged = zones.tag_trips(trips.clean_trips(raw), index)
+    return AppendOnly(run_dir).run(zones.zoned(tagged), trigger)
+
+
+def stream_trips_zoned(spark: SparkSession, folder: str) -> DataFrame:
+    """Zoned trips appended as raw trip files arrive."""
+    raw = file_stream(spark, table_path(folder, "raw_trips"), RAW_TRIPS)
+    return zone_trips_stream(raw, zone_index(spark, folder), new_run_dir(spark, "stream_trips_zoned"))
