@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators import trips, zones
+from tallyflow.operators import duration_model, trips, zones
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.tables import write_table
 from tallyflow.sources.schemas import RAW_TRIPS
@@ -80,3 +80,17 @@ def stream_trips_zoned(spark: SparkSession, folder: str) -> DataFrame:
     """Zoned trips appended as raw trip files arrive."""
     raw = file_stream(spark, table_path(folder, "raw_trips"), RAW_TRIPS)
     return zone_trips_stream(raw, zone_index(spark, folder), new_run_dir(spark, "stream_trips_zoned"))
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a duration model on zoned clean trips; return held-out metrics.
+
+    The model is saved in the run folder for later scoring.
+    """
+    run = new_run_dir(spark, "trip_duration_model")
+    zoned = write_table(zones.zoned(_tagged(spark, folder)), f"{run}/zoned")
+    rows = duration_model.training_rows(zoned)
+    train, test = rows.randomSplit([0.8, 0.2], seed=42)
+    model = duration_model.fit(train)
+    model.write().overwrite().save(f"{run}/model")
+    return duration_model.evaluate(model, train, test)
