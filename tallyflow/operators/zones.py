@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.geometry import polygons_contain
+from tallyflow.session import spread
 from tallyflow.sources.schemas import GEOJSON_COLLECTION
 
 UNKNOWN_BOROUGH = "Unknown Borough"
@@ -105,17 +106,20 @@ class ZoneIndex:
                 F.max(F.col("max_lon") - F.col("min_lon")).alias("w"),
                 F.max(F.col("max_lat") - F.col("min_lat")).alias("h"),
             ).first()
+            # Half the typical zone size: a cell overlaps few zones, a zone spans few cells.
             typ = stats["typ"] or 1.0
-            cell_size = max(typ, 1e-9)
+            cell_size = max(typ / 2, 1e-9)
             # Keep the largest zone to a bounded number of cells.
             while ((stats["w"] or 0) / cell_size + 1) * ((stats["h"] or 0) / cell_size + 1) > MAX_CELLS_PER_ZONE:
                 cell_size *= 2
         self.cell_size = float(cell_size)
         cx = F.sequence(self._cell(F.col("min_lon")), self._cell(F.col("max_lon")))
         cy = F.sequence(self._cell(F.col("min_lat")), self._cell(F.col("max_lat")))
-        cand = F.struct("zone_id", "borough", "polygons")
-        cells = (z.select(F.explode(cx).alias("_cx"), "zone_id", "borough", "polygons", "min_lat", "max_lat")
-                 .select("_cx", F.explode(cy).alias("_cy"), "zone_id", "borough", "polygons")
+        cand = F.struct("zone_id", "borough", "min_lon", "min_lat", "max_lon", "max_lat", "polygons")
+        cells = (z.select(F.explode(cx).alias("_cx"), "zone_id", "borough", "polygons",
+                          "min_lon", "min_lat", "max_lon", "max_lat")
+                 .select("_cx", F.explode(cy).alias("_cy"), "zone_id", "borough", "polygons",
+                         "min_lon", "min_lat", "max_lon", "max_lat")
                  .groupBy("_cx", "_cy")
                  .agg(F.sort_array(F.collect_list(cand)).alias("_cands")))
         size = cells.agg(
@@ -139,7 +143,10 @@ class ZoneIndex:
         keyed = (df.withColumn("_cx", F.when(usable, self._cell(x)))
                  .withColumn("_cy", F.when(usable, self._cell(y))))
         joined = keyed.join(self.cells, ["_cx", "_cy"], "left")
-        hits = F.filter(F.col("_cands"), lambda c: polygons_contain(c["polygons"], x, y))
+        # Cheap bounding-box test first; the ray cast runs only on zones whose box holds the point.
+        boxed = F.filter(F.col("_cands"), lambda c: (x >= c["min_lon"]) & (x <= c["max_lon"])
+                         & (y >= c["min_lat"]) & (y <= c["max_lat"]))
+        hits = F.filter(boxed, lambda c: polygons_contain(c["polygons"], x, y))
         first = F.try_element_at(hits, F.lit(1))
         out = joined.withColumn("_hit", first).withColumn(zone_id, F.col("_hit.zone_id"))
         if borough:
@@ -149,7 +156,7 @@ class ZoneIndex:
 
 def tag_trips(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     """Clean trips with pickup and drop-off zone ids and boroughs (null when in no zone)."""
-    t = index.tag(trips, "pickup_lon", "pickup_lat", "pickup_zone_id", "pickup_borough")
+    t = index.tag(spread(trips), "pickup_lon", "pickup_lat", "pickup_zone_id", "pickup_borough")
     return index.tag(t, "dropoff_lon", "dropoff_lat", "dropoff_zone_id", "drop_borough")
 
 
@@ -181,7 +188,7 @@ def zone_pickups(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     Pickups are counted per zone id before the join, so the join sees one row
     per zone.
     """
-    picked = index.tag(trips.select("pickup_lon", "pickup_lat"), "pickup_lon", "pickup_lat", "zone_id")
+    picked = index.tag(spread(trips.select("pickup_lon", "pickup_lat")), "pickup_lon", "pickup_lat", "zone_id")
     counts = (picked.where(F.col("zone_id").isNotNull())
               .groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_pickups")))
     return (index.zones.select("zone_id", "borough").join(counts, "zone_id", "left")

@@ -33,26 +33,30 @@ STATE_SCHEMA = "first_us long, last_us long, total long"
 OUTPUT_SCHEMA = "kind string, word string, batch_start_us long, first_us long, last_us long, total long"
 
 
-def _frame(kind, word, starts, firsts, lasts, totals) -> pd.DataFrame:
-    n = len(totals)
-    return pd.DataFrame({
-        "kind": [kind] * n, "word": [word] * n,
-        "batch_start_us": pd.array(starts, dtype="Int64"),
-        "first_us": pd.array(firsts, dtype="Int64"),
-        "last_us": pd.array(lasts, dtype="Int64"),
-        "total": np.asarray(totals, dtype="int64"),
-    })
-
-
-def _summarize(chunks: Iterator[pd.DataFrame], interval_us: int) -> pd.DataFrame | None:
-    summary = None
+_INT64_MAX = np.iinfo(np.int64).max
+_INT64_MIN = np.iinfo(np.int64).min
+
+
+def _reduce(iv: np.ndarray, n: np.ndarray, lo: np.ndarray, hi: np.ndarray):
+    """Merge rows with equal interval: sum counts, min of firsts, max of lasts (sorted by interval)."""
+    u, inv = np.unique(iv, return_inverse=True)
+    cnt = np.bincount(inv, weights=n, minlength=len(u)).astype("int64")
+    first = np.full(len(u), _INT64_MAX, dtype="int64")
+    last = np.full(len(u), _INT64_MIN, dtype="int64")
+    np.minimum.at(first, inv, lo)
+    np.maximum.at(last, inv, hi)
+    return u, cnt, first, last
+
+
+def _summarize(chunks: Iterator[pd.DataFrame], interval_us: int):
+    acc = None
     for pdf in chunks:
         us = pdf["us"].to_numpy(dtype="int64")
-        g = (pd.DataFrame({"iv": np.floor_divide(us, interval_us), "us": us})
-             .groupby("iv")["us"].agg(["size", "min", "max"]))
-        summary = g if summary is None else (
-            pd.concat([summary, g]).groupby(level=0).agg({"size": "sum", "min": "min", "max": "max"}))
-    return None if summary is None or summary.empty else summary.sort_index()
+        if len(us) == 0:
+            continue
+        part = _reduce(np.floor_divide(us, interval_us), np.ones(len(us), dtype="int64"), us, us)
+        acc = part if acc is None else _reduce(*[np.concatenate([a, b]) for a, b in zip(acc, part)])
+    return acc
 
 
 def make_state_function(gap_us: int, interval_us: int, kinds: tuple[str, ...] = ("count", "expired", "session")):
@@ -61,60 +65,73 @@ def make_state_function(gap_us: int, interval_us: int, kinds: tuple[str, ...] =
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         word = key[0]
+        out_kind, out_start, out_first, out_last, out_total = [], [], [], [], []
+
+        def emit(kind, starts, firsts, lasts, totals):
+            out_kind.extend([kind] * len(totals))
+            out_start.extend(starts)
+            out_first.extend(firsts)
+            out_last.extend(lasts)
+            out_total.extend(totals)
+
         if state.hasTimedOut:
             first_us, last_us, total = state.get
             state.remove()
             if "expired" in kinds:
-                yield _frame("expired", word, [None], [first_us], [last_us], [total])
-            return
-        summary = _summarize(chunks, interval_us)
-        if summary is None:
-            return
-        iv = summary.index.to_numpy(dtype="int64")
-        n = summary["size"].to_numpy(dtype="int64")
-        lo = summary["min"].to_numpy(dtype="int64")
-        hi = summary["max"].to_numpy(dtype="int64")
-        had_state = state.exists
-        first0, last0, total0 = state.get if had_state else (None, None, 0)
-        prev_hi = np.concatenate([[last0 if had_state else lo[0]], hi[:-1]])
-        brk = (lo - prev_hi) > gap_us
-        if not had_state:
-            brk[0] = False
-        run = np.cumsum(brk)
-        continues = had_state and not brk[0]
-        totals = pd.Series(n).groupby(run).cumsum().to_numpy(dtype="int64") + np.where(
-            run == 0, total0 if continues else 0, 0)
-        runs = pd.DataFrame({"run": run, "lo": lo, "hi": hi, "total": totals}).groupby("run").agg(
-            first=("lo", "min"), last=("hi", "max"), total=("total", "max"))
-        if continues:
-            runs.loc[0, "first"] = first0
-        firsts = runs["first"].to_numpy(dtype="int64")
-        lasts = runs["last"].to_numpy(dtype="int64")
-        run_totals = runs["total"].to_numpy(dtype="int64")
-        if "expired" in kinds:
-            # Runs closed inside this batch: the word's own next occurrence proves expiry.
-            exp_first = ([first0] if had_state and brk[0] else []) + firsts[:-1].tolist()
-            exp_last = ([last0] if had_state and brk[0] else []) + lasts[:-1].tolist()
-            exp_total = ([total0] if had_state and brk[0] else []) + run_totals[:-1].tolist()
-            if exp_last:
-                yield _frame("expired", word, [None] * len(exp_last), exp_first, exp_last, exp_total)
-        if "count" in kinds:
-            yield _frame("count", word, (iv * interval_us).tolist(), [None] * len(iv), [None] * len(iv),
-                         totals.tolist())
-        if "session" in kinds:
-            yield _frame("session", word, [None] * len(firsts), firsts.tolist(), lasts.tolist(),
-                         run_totals.tolist())
-        first, last, total = int(firsts[-1]), int(lasts[-1]), int(run_totals[-1])
-        timeout_ms = (last + gap_us) // 1000
-        watermark_ms = state.getCurrentWatermarkMs()
-        if watermark_ms > 0 and timeout_ms < watermark_ms:
-            # Already idle for longer than the gap at the current watermark.
-            state.remove()
-            if "expired" in kinds:
-                yield _frame("expired", word, [None], [first], [last], [total])
-            return
-        state.update((first, last, total))
-        state.setTimeoutTimestamp(timeout_ms)
+                emit("expired", [None], [first_us], [last_us], [total])
+        else:
+            summary = _summarize(chunks, interval_us)
+            if summary is not None:
+                iv, n, lo, hi = summary
+                had_state = state.exists
+                first0, last0, total0 = state.get if had_state else (None, None, 0)
+                prev_hi = np.concatenate([[last0 if had_state else lo[0]], hi[:-1]])
+                brk = (lo - prev_hi) > gap_us
+                if not had_state:
+                    brk[0] = False
+                run = np.cumsum(brk)
+                continues = had_state and not brk[0]
+                # Running total inside each run: cumulative sum minus the sum before the run started.
+                csum = np.cumsum(n)
+                starts_at = np.nonzero(np.concatenate([[True], run[1:] != run[:-1]]))[0]
+                before = np.repeat(csum[starts_at] - n[starts_at], np.diff(np.append(starts_at, len(n))))
+                totals = csum - before + np.where(run == 0, total0 if continues else 0, 0)
+                ends_at = np.append(starts_at[1:] - 1, len(n) - 1)
+                firsts = lo[starts_at].copy()
+                if continues:
+                    firsts[0] = first0
+                lasts = hi[ends_at]
+                run_totals = totals[ends_at]
+                if "expired" in kinds:
+                    # Runs closed inside this batch: the word's own next occurrence proves expiry.
+                    lead = had_state and bool(brk[0])
+                    emit("expired", [None] * (len(firsts) - 1 + lead),
+                         ([first0] if lead else []) + firsts[:-1].tolist(),
+                         ([last0] if lead else []) + lasts[:-1].tolist(),
+                         ([total0] if lead else []) + run_totals[:-1].tolist())
+                if "count" in kinds:
+                    emit("count", (iv * interval_us).tolist(), [None] * len(iv), [None] * len(iv), totals.tolist())
+                if "session" in kinds:
+                    emit("session", [None] * len(firsts), firsts.tolist(), lasts.tolist(), run_totals.tolist())
+                first, last, total = int(firsts[-1]), int(lasts[-1]), int(run_totals[-1])
+                timeout_ms = (last + gap_us) // 1000
+                watermark_ms = state.getCurrentWatermarkMs()
+                if watermark_ms > 0 and timeout_ms < watermark_ms:
+                    # Already idle for longer than the gap at the current watermark.
+                    state.remove()
+                    if "expired" in kinds:
+                        emit("expired", [None], [first], [last], [total])
+                else:
+                    state.update((first, last, total))
+                    state.setTimeoutTimestamp(timeout_ms)
+        if out_total:
+            yield pd.DataFrame({
+                "kind": out_kind, "word": [word] * len(out_total),
+                "batch_start_us": pd.array(out_start, dtype="Int64"),
+                "first_us": pd.array(out_first, dtype="Int64"),
+                "last_us": pd.array(out_last, dtype="Int64"),
+                "total": np.asarray(out_total, dtype="int64"),
+            })
 
     return update
 
