@@ -39,14 +39,14 @@ def training_rows(zoned_trips: DataFrame) -> DataFrame:
 
 
 # Ridge penalties tried; the one with the lowest validation error is kept.
-REG_PARAMS = [0.0001, 0.001, 0.01, 0.1, 1.0]
+REG_PARAMS = [0.0001, 0.01, 1.0, 10.0]
 
 
 def pipeline(reg_param: float = 0.01) -> tuple[Pipeline, LinearRegression]:
     hasher = FeatureHasher(inputCols=CATEGORICAL, categoricalCols=CATEGORICAL, outputCol="features",
                            numFeatures=HASH_WIDTH)
     model = LinearRegression(featuresCol="features", labelCol="duration_s", regParam=reg_param,
-                             elasticNetParam=0.0, standardization=False, maxIter=100)
+                             elasticNetParam=0.0, standardization=False, maxIter=30)
     return Pipeline(stages=[hasher, model]), model
 
 
@@ -56,7 +56,7 @@ def fit(rows: DataFrame, reg_params: list[float] | None = None, seed: int = 42)
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_params or REG_PARAMS).build()
     evaluator = RegressionEvaluator(labelCol="duration_s", predictionCol="prediction", metricName="rmse")
     tvs = TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                               trainRatio=0.8, seed=seed, parallelism=2)
+                               trainRatio=0.8, seed=seed, parallelism=4)
     return tvs.fit(rows).bestModel
 
 
