@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyflow.operators import duration_model, trips, zones
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.tables import write_table
-from tallyflow.sources.schemas import RAW_TRIPS
+from pyspark.sql import types as T
+
+from tallyflow.sinks.batches import BatchTable
+from tallyflow.sources.schemas import BOROUGH_TRIPS, RAW_TRIPS
 from tallyflow.sources.tables import read_table
-from tallyflow.streaming.pipelines import AppendOnly
+from tallyflow.streaming.runner import AVAILABLE_NOW, run_until_done, start
 from tallyflow.streaming.sources import file_stream
 
 
@@ -67,13 +70,23 @@ def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_trips_stream(raw: DataFrame, index: zones.ZoneIndex, run_dir: str,
                       trigger: dict | None = None) -> DataFrame:
-    """Tag arriving raw trips with zones and append the zoned ones exactly once.
+    """Tag arriving raw trips with zones and write the zoned ones once per micro-batch.
 
     The zone index is a static table joined to every micro-batch; it is
     broadcast when its measured size allows, so trip rows are never shuffled.
+    Each batch is written to its own folder keyed by batch id, so a retried
+    batch replaces its rows.
     """
-    tagged = zones.tag_trips(trips.clean_trips(raw), index)
-    return AppendOnly(run_dir).run(zones.zoned(tagged), trigger)
+    out = BatchTable(f"{run_dir.rstrip('/')}/zoned")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        out.write(zones.zoned(zones.tag_trips(trips.clean_trips(batch), index)), batch_id)
+
+    run_until_done(start(raw, handle, f"{run_dir.rstrip('/')}/checkpoint", "append", trigger or AVAILABLE_NOW))
+    schema = T.StructType([f for f in BOROUGH_TRIPS.fields]
+                          + [T.StructField("pickup_zone_id", T.IntegerType()),
+                             T.StructField("dropoff_zone_id", T.IntegerType())])
+    return out.read(raw.sparkSession, schema).select(*zones.ZONED_COLUMNS)
 
 
 def stream_trips_zoned(spark: SparkSession, folder: str) -> DataFrame:
