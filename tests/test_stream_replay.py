@@ -158,3 +158,16 @@ def test_ingest_dedups_across_batches_and_flags_late(spark, tmp_dir):
     assert rows == [(0, False, None, "w", False), (1, False, -30_000_000, "w", False),
                     (2, True, 15_000_000, "w", False), (3, False, 5_000_000, None, False),
                     (4, True, 12_000_000, None, True)]
+
+
+def test_client_counts_stream_restart(spark, tmp_dir):
+    src = f"{tmp_dir}/in"
+    write_batch(spark, src, 0, [(1, "h1 a"), (2, ""), (3, "h2\tx y")], ACCESS_LINES)
+    stream = lambda: access_log.log_stream(spark, src, max_files_per_trigger=1)
+    first = as_dict(access_log.running_client_counts(stream(), f"{tmp_dir}/cc"), ["client"], "cnt")
+    assert first == {("h1",): 1, ("h2\tx",): 1}
+    write_batch(spark, src, 1, [(4, "h1 b"), (5, "h1 b")], ACCESS_LINES)
+    second = as_dict(access_log.running_client_counts(stream(), f"{tmp_dir}/cc"), ["client"], "cnt")
+    assert second == {("h1",): 3, ("h2\tx",): 1}
+    top = access_log.running_top_clients(stream(), f"{tmp_dir}/top").collect()
+    assert sorted((r.rank, r.client, r.cnt) for r in top) == [(1, "h1", 3), (2, "h2\tx", 1)]
