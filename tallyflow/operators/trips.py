@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.parsing import decimal_double, utc_datetime_millis, whole_long
+from tallyflow.session import spread
 from tallyflow.sources.schemas import RAW_TRIP_COLUMNS, ZONED_TRIP_COLUMNS
 
 TRIP_COLUMNS = ["license", "pickup_ts", "dropoff_ts", "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat"]
@@ -45,7 +46,7 @@ def _first_failure(fields: list[tuple[str, str]]) -> Column:
 
 def typed_trips(raw: DataFrame) -> DataFrame:
     """Raw columns plus the seven typed trip columns and ``reason`` (null when clean)."""
-    typed = raw.select(*RAW_TRIP_COLUMNS, *[_typed(f).alias(t) for f, t in _TRIP_FIELDS])
+    typed = spread(raw).select(*RAW_TRIP_COLUMNS, *[_typed(f).alias(t) for f, t in _TRIP_FIELDS])
     return typed.withColumn("reason", _first_failure(_TRIP_FIELDS))
 
 
