@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.session import table_path
+from tallyflow.session import new_run_dir, table_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Runs of characters that separate words made of ASCII letters, digits and any non-ASCII character.
@@ -53,3 +53,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def text_key(text: Column) -> Column:
     """A 64-bit key of the text, which tells apart rows that share an id."""
     return F.xxhash64(whole_text(text))
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared workspace and read it back: later steps need not compute it again."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
