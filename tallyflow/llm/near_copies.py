@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import read_corpus_table, saved, whole_text
@@ -29,8 +29,10 @@ BUCKETS = 2 ** BUCKET_BITS
 MANTISSA_BITS = 10
 #: 32 bands of 4 registers miss a pair of similarity 0.75 once in 200,000 times.
 BAND_REGISTERS = 4
-#: Seven standard errors of the estimate below the similarity asked for.
-LEAST_ESTIMATE = 0.48
+#: Standard errors that an estimate may lie below the similarity asked for.
+MARGIN = 4
+#: Documents of a band whose registers are compared together with those of another block.
+BLOCK_DOCUMENTS = 512
 #: Expected chance agreement of two registers, times 2 ** MANTISSA_BITS.
 CHANCE = 0.169919487159739
 
@@ -87,42 +89,122 @@ def sketch_documents(docs: DataFrame, id_column: str, text_column: str) -> DataF
             .mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, set_id binary, registers binary, bands array<long>"))
 
 
+def _similar(one: np.ndarray, other: np.ndarray, n_one: np.ndarray, n_other: np.ndarray) -> np.ndarray:
+    """Whether sets may be similar enough, by their registers and sizes (shapes broadcast)."""
+    n_one, n_other = n_one.astype(float), n_other.astype(float)
+    ratio = n_one / n_other
+    chance = CHANCE / 2 ** MANTISSA_BITS * 4 * ratio / (1 + ratio) ** 2
+    estimate = ((one == other).mean(axis=-1) - chance) / (1 - chance)
+    # Short texts fill few buckets, which makes their estimate less certain.
+    asked = SIMILAR_PERCENT / 100
+    error = np.sqrt(asked * (1 - asked) / np.minimum(BUCKETS, 1 + np.minimum(n_one, n_other) / 3))
+    return ((estimate >= asked - MARGIN * error)
+            & (100 * np.minimum(n_one, n_other) >= SIMILAR_PERCENT * np.maximum(n_one, n_other)))
+
+
+def _matrix(registers: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(registers.to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+
+
 def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` whose registers agree often enough, once chance agreement is taken off."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
-                          for k in ("ra", "rb"))
-            na, nb = (batch.column(k).to_numpy().astype(float) for k in ("na", "nb"))
-            chance = CHANCE / 2 ** MANTISSA_BITS * 4 * (na / nb) / (1 + na / nb) ** 2
-            estimate = ((one == other).mean(axis=1) - chance) / (1 - chance)
-            similar_size = 100 * np.minimum(na, nb) >= SIMILAR_PERCENT * np.maximum(na, nb)
-            yield batch.select(["a", "b"]).filter(pa.array((estimate >= LEAST_ESTIMATE) & similar_size))
+            keep = _similar(_matrix(batch.column("ra")), _matrix(batch.column("rb")),
+                            batch.column("na").to_numpy(), batch.column("nb").to_numpy())
+            yield batch.select(["a", "b", "band", "n"]).filter(pa.array(keep))
 
     id_type = pairs.schema["a"].dataType.simpleString()
     one, other = (sketches.select(F.col("doc_id").alias(k), F.col("n_shingles").alias(f"n{k}"),
                                   F.col("registers").alias(f"r{k}")) for k in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(select, f"a {id_type}, b {id_type}")
+    return pairs.join(one, "a").join(other, "b").mapInArrow(select, f"a {id_type}, b {id_type}, band long, n long")
+
+
+def _between_components(banded: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that share a band, may be similar and lie in different components.
+
+    Only bands with several components are looked at.  Their documents are packed into
+    blocks of bounded size and compared block by block, so that neither a task nor a table
+    holds all pairs of a band.
+    """
+    placed = saved(banded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "bands")
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("most"),
+                                        F.count("*").alias("n")).where("main != most").drop("most"))
+    members = (placed.join(mixed, "band").join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
+               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_DOCUMENTS))))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("band", "block").agg(F.collect_list(F.struct(
+            "doc_id", "component", "n_shingles", "registers")).alias(name), F.first("n").alias("n")).drop("block")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                a, b = (batch.column(name).slice(k, 1).flatten() for name in ("one", "other"))
+                ids_a, of_a, n_a, ids_b, of_b, n_b = (x.field(i).to_numpy(zero_copy_only=False) for x in (a, b) for i in range(3))
+                ra, rb = _matrix(a.field(3)), _matrix(b.field(3))
+                for i in range(len(rb)):
+                    near = np.flatnonzero((of_a != of_b[i]) & _similar(ra, rb[i], n_a, n_b[i:i + 1]))
+                    if len(near):
+                        yield pa.RecordBatch.from_pydict({
+                            "a": a.field(0).take(pa.array(near)), "b": pa.array([ids_b[i]] * len(near), a.field(0).type),
+                            "band": batch.column("band").take(pa.array([k] * len(near))),
+                            "n": batch.column("n").take(pa.array([k] * len(near)))})
+
+    id_type = sketches.schema["doc_id"].dataType.simpleString()
+    strays = blocks(members.where("component != main"), "other")
+    return _once(blocks(members, "one").join(strays.drop("n"), "band").select("band", "n", "one", "other")
+                 .mapInArrow(compare, f"a {id_type}, b {id_type}, band long, n long"))
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    """Each pair with one of the bands it shares, and the number of documents of that band."""
+    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.min(F.struct("band", "n")).alias("band")).select("a", "b", "band.band", "band.n"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+    """Pairs ``a``, ``b`` whose full shingle sets are similar enough.
+
+    Pairs of a band are compared in blocks, so that a text is sent once for each block
+    and not once for each pair.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_text, last_set = None, None
         for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("ta"), batch.column("tb")):
-                text = one.as_py()
-                if text != last_text:
-                    last_text, last_set = text, shingle_set(text)
-                second = shingle_set(other.as_py())
-                both = len(np.intersect1d(last_set, second, assume_unique=True))
-                keep.append(100 * both >= SIMILAR_PERCENT * (len(last_set) + len(second) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for row in range(batch.num_rows):
+                asked, one, other = (batch.column(k).slice(row, 1).flatten() for k in ("pairs", "one", "other"))
+                used = set(asked.field(0).to_pylist()) | set(asked.field(1).to_pylist())
+                sets = {doc: shingle_set(text.as_py()) for docs in (one, other)
+                        for doc, text in zip(docs.field(0).to_pylist(), docs.field(1)) if doc in used}
+                keep = []
+                for a, b in zip(asked.field(0).to_pylist(), asked.field(1).to_pylist()):
+                    x, y = sorted((sets[a], sets[b]), key=len)
+                    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+                    both = np.count_nonzero(y[at] == x)
+                    keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
+                yield pa.RecordBatch.from_arrays([asked.field(0), asked.field(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def block(doc: str) -> Column:
+        return F.pmod(F.xxhash64(doc), F.ceil(F.col("n") / BLOCK_DOCUMENTS))
 
     id_type = pairs.schema["a"].dataType.simpleString()
-    one, other = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"t{k}")) for k in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    placed = pairs.select("a", "b", "band", block("a").alias("block_a"), block("b").alias("block_b"))
+    tasks = placed.groupBy("band", "block_a", "block_b").agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    needed = placed.select("band", F.explode(F.array(
+        F.struct(F.col("a").alias("doc_id"), F.col("block_a").alias("block")),
+        F.struct(F.col("b").alias("doc_id"), F.col("block_b").alias("block")))).alias("x")).select("band", "x.*").distinct()
+    packed = needed.join(texts, "doc_id").groupBy("band", "block").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
+    return (tasks.join(packed.withColumnsRenamed({"block": "block_a", "docs": "one"}), ["band", "block_a"])
+            .join(packed.withColumnsRenamed({"block": "block_b", "docs": "other"}), ["band", "block_b"])
+            .select("pairs", "one", "other").mapInArrow(compare, f"a {id_type}, b {id_type}"))
+
+
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs whose documents are not in the same component yet."""
+    one, other = (components.select(F.col("node").alias(k), F.col("component").alias(f"c{k}")) for k in ("a", "b"))
+    return (pairs.join(one, "a", "left").join(other, "b", "left")
+            .where(~F.col("ca").eqNullSafe(F.col("cb")) | F.col("ca").isNull()).select("a", "b", "band", "n"))
 
 
 def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -138,24 +220,27 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
     classes = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("first")), "classes")
     own = saved(filled.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
                 .dropDuplicates(["doc_id"]), "sketches")
-    texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text"))
     banded = own.select("doc_id", F.explode("bands").alias("band"))
     # Each member of a band is compared with the band's first document, never all with all.
-    firsts = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    stars = banded.join(firsts, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = saved(_confirmed(saved(_estimated(stars, own), "pairs"), texts), "links")
+    firsts = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    met = saved(banded.join(firsts, "band"), "bands")
+    # Only the texts of documents that share a band with another one are looked at again.
+    texts = saved(docs.select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text"))
+                  .join(met.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    stars = saved(met.where("doc_id != a").groupBy("a", F.col("doc_id").alias("b"))
+                  .agg(F.count("*").alias("bands"), F.min(F.struct("band", "n")).alias("band"))
+                  .select("a", "b", "bands", "band.band", "band.n"), "pairs")
+    # First with the one it shares most bands with; a pair already joined needs no other proof.
+    closest = (stars.groupBy("b").agg(F.max_by(F.struct("a", "band", "n"), "bands").alias("x"))
+               .select("x.a", "b", "x.band", "x.n"))
+    links = saved(_confirmed(_estimated(closest, own), texts), "links")
+    components = connected_components(links)
+    links = saved(links.unionAll(_confirmed(_estimated(_apart(stars, components), own), texts)), "links")
     components = connected_components(links)
     # A link that no first document has shown joins two components that meet in a band.
-    placed = banded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    main = (placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("most"))
-            .where("main != most").select("band", "main"))
-    mixed = saved(placed.join(main, "band"), "bands")
-    strays = mixed.where("component != main").select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    across = (mixed.select("band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), "main")
-              .join(strays, "band").where("of_a < of_b").select("a", "b").distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = saved(_confirmed(saved(_estimated(across, own), "pairs"), texts), "links")
+    across = saved(_between_components(met.select("band", "doc_id"), components, own)
+                   .join(stars, ["a", "b"], "left_anti"), "pairs")
+    more = saved(_confirmed(across, texts), "links")
     if not more.isEmpty():
         components = connected_components(links.unionAll(more))
     of_set = (classes.join(components, F.col("first") == F.col("node"), "left")
