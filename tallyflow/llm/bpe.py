@@ -206,7 +206,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", te
     rows are encoded alike; an empty table gives no rows.
     """
     return _encode_rows(docs, read_ranks(ranks_path), "n_tokens long, token_ids array<int>",
-                        lambda ids, _: {"n_tokens": len(ids), "token_ids": pa.array(ids.astype(np.int32))},
+                        lambda ids, _: {"n_tokens": len(ids), "token_ids": ids.astype(np.int32)},
                         id_column, text_column)
 
 
