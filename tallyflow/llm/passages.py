@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import read_corpus_table, saved, whole_text
-from tallyflow.llm.shingles import SHINGLE_WORDS, hash_shingles, hash_words, mix, text_blocks
+from tallyflow.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_words, mix, text_blocks
 
 PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
 #: A passage of similarity 0.75 shares a window under at least one of them 99.6 % of the time.
 HASH_FUNCTIONS = 4
 SIMILARITY = 0.75
+#: Texts compared in one block, with the texts they may repeat.
+BLOCK_DOCUMENTS = 64
 #: Shingles of one text whose windows are built together.
 PIECE_SHINGLES = 2 ** 20
 
@@ -117,36 +119,46 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     windows = compact_windows(texts)
     shared = windows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where(
         "source_id < last").drop("last")
-    pairs = saved(windows.join(shared, "key").where("source_id < doc_id").select("doc_id", "source_id").distinct(), "pairs")
-    involved = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    needed = saved(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    pairs = saved(windows.join(shared, "key").where("source_id < doc_id").groupBy("doc_id", "source_id").count(), "pairs")
+    # Documents with the same main source are compared together: each text is sent once, and
+    # sources once for each block.
+    main = pairs.groupBy("doc_id").agg(F.max_by("source_id", "count").alias("family"))
+    sizes = main.groupBy("family").count().select("family", F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("blocks"))
+    blocks = main.join(sizes, "family").select("doc_id", "family", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+    placed = saved(pairs.join(blocks, "doc_id").select("family", "block", "doc_id", "source_id"), "pairs")
+    asked = placed.groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "source_id")).alias("pairs"))
+    needed = placed.select("family", "block", F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    packed = needed.join(texts, "doc_id").groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts"))
+
+    def hashed(text: str) -> tuple[Words, np.ndarray]:
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        words = hash_words(data, np.array([0, len(data)]))
+        shingles, counts = hash_shingles(words)
+        return words, shingles[:counts[0]]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, known = None, np.zeros(0, dtype=np.uint64)
         for batch in batches:
-            rows = {name: [] for name in ("row", "start_word", "end_word", "start_byte", "end_byte")}
-            for i in range(batch.num_rows):
-                text, other = (np.frombuffer(batch.column(k)[i].as_py().encode(), dtype=np.uint8) for k in ("text", "source"))
-                if source is None or not np.array_equal(source, other):
-                    source = other
-                    shingles, counts = hash_shingles(hash_words(other, np.array([0, len(other)])))
-                    known = np.unique(shingles[:counts[0]])
-                words = hash_words(text, np.array([0, len(text)]))
-                shingles, counts = hash_shingles(words)
-                own = shingles[:counts[0]]
-                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                for a, b in similar_stretches(known[at] == own):
-                    end = b + SHINGLE_WORDS - 1
-                    for name, value in zip(rows, (i, a, end, int(words.starts[a]), int(words.ends[end - 1]))):
-                        rows[name].append(value)
-            taken = batch.select(["doc_id", "source_id"]).take(pa.array(rows.pop("row"), pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(v, pa.int64()) for v in rows.values())],
-                                             ["doc_id", "source_id", *rows])
+            for row in range(batch.num_rows):
+                pairs, texts = (batch.column(k).slice(row, 1).flatten() for k in ("pairs", "texts"))
+                known = {doc: hashed(text.as_py()) for doc, text in zip(texts.field(0).to_pylist(), texts.field(1))}
+                sources = {doc: np.unique(known[doc][1]) for doc in set(pairs.field(1).to_pylist())}
+                found = []
+                for i, (doc, source) in enumerate(zip(pairs.field(0).to_pylist(), pairs.field(1).to_pylist())):
+                    (words, own), theirs = known[doc], sources[source]
+                    if not len(own) or not len(theirs):
+                        continue
+                    at = np.minimum(np.searchsorted(theirs, own), len(theirs) - 1)
+                    for start, last in similar_stretches(theirs[at] == own):
+                        end = last + SHINGLE_WORDS - 1
+                        found.append((i, start, end, int(words.starts[start]), int(words.ends[end - 1])))
+                if found:
+                    at, *places = (pa.array(values, pa.int64()) for values in zip(*found))
+                    yield pa.RecordBatch.from_arrays(
+                        [pairs.field(0).take(at), pairs.field(1).take(at), *places],
+                        ["doc_id", "source_id", "start_word", "end_word", "start_byte", "end_byte"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    sources = needed.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source"))
-    return (pairs.join(needed, "doc_id").join(sources, "source_id")
-            .select("doc_id", "source_id", "text", "source")
+    return (asked.join(packed, ["family", "block"]).select("pairs", "texts")
             .mapInArrow(compare, f"doc_id {id_type}, source_id {id_type}, start_word long, end_word long, "
                                  "start_byte long, end_byte long"))
 
