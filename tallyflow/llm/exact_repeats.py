@@ -96,16 +96,21 @@ def text_anchors(texts: DataFrame) -> DataFrame:
 
 def suffix_order(symbols: np.ndarray, longest: int) -> np.ndarray:
     """Suffix array by doubling; no two suffixes may agree in ``longest`` symbols."""
-    rank, width = np.unique(symbols, return_inverse=True)[1].astype(np.int64), 1
+    # Begin with as many symbols as one integer holds.
+    bits = int(symbols.max() + 1).bit_length()
+    width = 62 // bits
+    pair = np.zeros(len(symbols), dtype=np.int64)
+    for k in range(width):
+        pair[:len(pair) - k] |= (symbols[k:] + 1) << (bits * (width - 1 - k))
     while True:
-        follow = np.append(rank[width:], np.full(min(width, len(rank)), -1))[:len(rank)] + 1
-        pair = rank * (len(rank) + 1) + follow
-        order = np.argsort(pair, kind="stable")
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.diff(pair[order], prepend=pair[order[:1]]) != 0)
-        width *= 2
+        order = np.argsort(pair)
         if width >= longest:
             return order
+        rank = np.empty(len(pair), dtype=np.int64)
+        rank[order] = np.cumsum(np.diff(pair[order], prepend=pair[order[:1]]) != 0)
+        pair = rank * (len(rank) + 1)
+        pair[:-width] += rank[width:] + 1
+        width *= 2
 
 
 def repeat_classes(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,9 +161,13 @@ def _index_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     first string of each class is returned too, with its digest ``same``, to be compared
     across blocks.
     """
+    id_type = None
+
     def chunks() -> Iterator[list[tuple]]:
         rows: list[tuple] = []
+        nonlocal id_type
         for batch in batches:
+            id_type = batch.column("doc_id").type
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if len(rows) >= INDEXED and rows[-1][:2] != row[:2]:
                     yield rows
@@ -185,7 +194,10 @@ def _index_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         out += [(ids[piece[i]], int(at[i]), 0, hashlib.blake2b(pieces[piece[i]][place[i]:place[i] + REPEAT_BYTES], digest_size=16).digest())
                 for i in np.flatnonzero(across)]
         if out:
-            yield pa.RecordBatch.from_pydict(dict(zip(("doc_id", "start", "last", "same"), map(list, zip(*out)))))
+            doc_ids, *others = map(list, zip(*out))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids, id_type), *(pa.array(v, t) for v, t in zip(others, (pa.int64(), pa.int64(), pa.binary())))],
+                ["doc_id", "start", "last", "same"])
 
 
 def repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
