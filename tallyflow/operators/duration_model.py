@@ -26,11 +26,11 @@ HASH_WIDTH = 1 << 18
 
 def training_rows(zoned_trips: DataFrame) -> DataFrame:
     """Feature columns and label ``duration_s`` for trips with a plausible duration."""
-    pickup = F.timestamp_millis("pickup_ts")
     duration = (F.col("dropoff_ts") - F.col("pickup_ts")) / F.lit(1000.0)
     return (zoned_trips.select(
-        F.hour(pickup).alias("pickup_hour"),
-        (F.dayofweek(pickup) - 1).alias("pickup_dow"),
+        # From epoch seconds, so that the session time zone plays no part; 1970-01-01 was a Thursday.
+        F.pmod(F.floor(F.col("pickup_ts") / 3_600_000), F.lit(24)).cast("int").alias("pickup_hour"),
+        F.pmod(F.floor(F.col("pickup_ts") / 86_400_000) + 4, F.lit(7)).cast("int").alias("pickup_dow"),
         "pickup_zone_id", "dropoff_zone_id",
         F.concat_ws(">", F.col("pickup_zone_id").cast("string"), F.col("dropoff_zone_id").cast("string"))
         .alias("zone_pair"),
@@ -39,14 +39,14 @@ def training_rows(zoned_trips: DataFrame) -> DataFrame:
 
 
 # Ridge penalties tried; the one with the lowest validation error is kept.
-REG_PARAMS = [0.0001, 0.01, 1.0, 10.0]
+REG_PARAMS = [0.0001, 0.001, 0.01, 0.1, 1.0]
 
 
 def pipeline(reg_param: float = 0.01) -> tuple[Pipeline, LinearRegression]:
     hasher = FeatureHasher(inputCols=CATEGORICAL, categoricalCols=CATEGORICAL, outputCol="features",
                            numFeatures=HASH_WIDTH)
     model = LinearRegression(featuresCol="features", labelCol="duration_s", regParam=reg_param,
-                             elasticNetParam=0.0, standardization=False, maxIter=30)
+                             elasticNetParam=0.0, standardization=False, maxIter=100)
     return Pipeline(stages=[hasher, model]), model
 
 

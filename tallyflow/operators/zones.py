@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.geometry import polygons_contain
-from tallyflow.session import spread
 from tallyflow.sources.schemas import GEOJSON_COLLECTION
 
 UNKNOWN_BOROUGH = "Unknown Borough"
@@ -156,7 +155,7 @@ class ZoneIndex:
 
 def tag_trips(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     """Clean trips with pickup and drop-off zone ids and boroughs (null when in no zone)."""
-    t = index.tag(spread(trips), "pickup_lon", "pickup_lat", "pickup_zone_id", "pickup_borough")
+    t = index.tag(trips, "pickup_lon", "pickup_lat", "pickup_zone_id", "pickup_borough")
     return index.tag(t, "dropoff_lon", "dropoff_lat", "dropoff_zone_id", "drop_borough")
 
 
@@ -188,8 +187,17 @@ def zone_pickups(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     Pickups are counted per zone id before the join, so the join sees one row
     per zone.
     """
-    picked = index.tag(spread(trips.select("pickup_lon", "pickup_lat")), "pickup_lon", "pickup_lat", "zone_id")
-    counts = (picked.where(F.col("zone_id").isNotNull())
-              .groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_pickups")))
+    return _trips_per_zone(trips, index, "pickup", "n_pickups")
+
+
+def zone_dropoffs(trips: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Clean trips dropped off in each zone, zero for zones without drop-offs."""
+    return _trips_per_zone(trips, index, "dropoff", "n_dropoffs")
+
+
+def _trips_per_zone(trips: DataFrame, index: ZoneIndex, end: str, name: str) -> DataFrame:
+    lon, lat = f"{end}_lon", f"{end}_lat"
+    counts = (index.tag(trips.select(lon, lat), lon, lat, "zone_id").where(F.col("zone_id").isNotNull())
+              .groupBy("zone_id").agg(F.count(F.lit(1)).alias(name)))
     return (index.zones.select("zone_id", "borough").join(counts, "zone_id", "left")
-            .select("zone_id", "borough", F.coalesce("n_pickups", F.lit(0)).cast("bigint").alias("n_pickups")))
+            .select("zone_id", "borough", F.coalesce(name, F.lit(0)).cast("bigint").alias(name)))

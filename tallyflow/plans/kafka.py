@@ -22,9 +22,12 @@ from tallyflow.streaming import words
 from tallyflow.streaming.ingest import MessageIngest
 from tallyflow.streaming.pipelines import AppendOnly, LastSnapshot, LatestPerKey, SummedPerKey
 from tallyflow.streaming.sources import file_stream
-from tallyflow.streaming.ttl import word_runs
+from tallyflow.streaming.ttl import tolerate_delay, word_runs
 
 LATE_US = 10_000_000
+# Late messages are flagged partition by partition at ingest.  Spark's own watermark spans all
+# partitions, so it trails by as much as one partition may lag behind the others.
+PARTITION_LAG_S = 1800
 TOP_K = 10
 
 # Distinct messages with their text (null when null or not UTF-8) and lateness.
@@ -130,7 +133,7 @@ def stream_kafka_sliding_word_counts(spark: SparkSession, folder: str) -> DataFr
     run = new_run_dir(spark, "stream_kafka_sliding_word_counts")
     job = ingest(spark, folder, run)
     c = words.sliding_counts(words.token_events(_lines(job, spark, on_time=True)), "10 seconds", "5 seconds",
-                             "10 seconds")
+                             f"{PARTITION_LAG_S} seconds")
     return LatestPerKey(f"{run}/windows", ["window_start", "word"]).run(c).select(
         "window_start", "window_end", "word", "cnt")
 
@@ -139,15 +142,15 @@ def stream_kafka_window_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """First appearance of each word per 10-second window, late messages left out."""
     run = new_run_dir(spark, "stream_kafka_window_dedup")
     job = ingest(spark, folder, run)
-    d = words.window_dedup(words.token_events(_lines(job, spark, on_time=True)), "10 seconds", "10 seconds")
+    d = words.window_dedup(words.token_events(_lines(job, spark, on_time=True)), "10 seconds", f"{PARTITION_LAG_S} seconds")
     return AppendOnly(f"{run}/dedup").run(d)
 
 
 def _ttl(spark: SparkSession, folder: str, name: str) -> DataFrame:
     run = new_run_dir(spark, name)
     job = ingest(spark, folder, run)
-    lines = _lines(job, spark, on_time=True).withWatermark("ts", "0 seconds")
-    out = word_runs(words.token_events(lines), 10, 5, ("count", "expired"))
+    lines = tolerate_delay(_lines(job, spark, on_time=True), PARTITION_LAG_S)
+    out = word_runs(words.token_events(lines), 10, 5, ("count", "expired"), PARTITION_LAG_S)
     return LatestPerKey(f"{run}/runs", ["kind", "word", "batch_start", "first_seen"]).run(out)
 
 

@@ -18,13 +18,15 @@ from tallyflow.sources.schemas import SOCKET_LINES
 from tallyflow.streaming import words
 from tallyflow.streaming.pipelines import AppendOnly, LastSnapshot, LatestPerKey, SummedPerKey
 from tallyflow.streaming.sources import file_stream
-from tallyflow.streaming.ttl import word_runs
+from tallyflow.streaming.ttl import tolerate_delay, word_runs
 
 INTERVAL_S = 5
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
 WATERMARK = "10 seconds"
 TTL_S = 10
+# Lines may arrive so many seconds behind the latest one and still count.
+DELAY_S = 60
 GAP = "10 seconds"
 
 # Token occurrences with their arrival time in epoch microseconds.
@@ -74,8 +76,8 @@ def running_counts_complete(lines: DataFrame, run_dir: str, trigger: dict | None
 def ttl_results(lines: DataFrame, run_dir: str, trigger: dict | None = None,
                 kinds: tuple[str, ...] = ("count", "expired")) -> DataFrame:
     """Per-word run rows (counts, expiry notices, sessions), latest value per row key."""
-    events = words.token_events(lines.withWatermark("ts", "0 seconds"))
-    out = word_runs(events, TTL_S, INTERVAL_S, kinds)
+    events = words.token_events(tolerate_delay(lines, DELAY_S))
+    out = word_runs(events, TTL_S, INTERVAL_S, kinds, DELAY_S)
     # A count row is keyed by its interval, a notice or session row by its run's first occurrence.
     return LatestPerKey(run_dir, ["kind", "word", "batch_start", "first_seen"]).run(out, trigger)
 

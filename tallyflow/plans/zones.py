@@ -68,6 +68,12 @@ def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zone_pickups(clean, zone_index(spark, folder))
 
 
+def zone_dropoff_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips dropped off in each zone, including zones with none."""
+    clean = trips.clean_trips(read_table(spark, folder, "raw_trips"))
+    return zones.zone_dropoffs(clean, zone_index(spark, folder))
+
+
 def zone_trips_stream(raw: DataFrame, index: zones.ZoneIndex, run_dir: str,
                       trigger: dict | None = None) -> DataFrame:
     """Tag arriving raw trips with zones and write the zoned ones once per micro-batch.

@@ -79,18 +79,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
-def spread(df):
-    """Redistribute ``df`` before CPU-heavy row work when it has fewer partitions than cores.
-
-    Large inputs already arrive in many splits and are returned unchanged; a
-    small or unsplittable input (one Parquet row group) would otherwise keep
-    most cores idle.  Streaming inputs are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -53,7 +53,9 @@ class MessageIngest:
                  .drop("max_offset"))
         flagged = flag_late(fresh, self.delay_us, prior=marks.select("topic", "partition", "prior_max_us"))
         flagged = flagged.select(*MESSAGE_COLUMNS, "behind_us", "late")
-        self.messages.write(flagged, batch_id)
+        if batch_id not in self.messages.committed(spark):
+            # After a failure between the two writes, readers may have seen the messages: keep them.
+            self.messages.write(flagged, batch_id)
         written = self.messages.read_batch(spark, MESSAGES_SCHEMA, batch_id)
         step = written.groupBy("topic", "partition").agg(
             F.max("offset").alias("max_offset"), F.max(F.unix_micros("timestamp")).alias("prior_max_us"))

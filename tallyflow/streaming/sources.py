@@ -36,11 +36,10 @@ def kafka_stream(spark: SparkSession, servers: str = "127.0.0.1:9092",
     """Messages of the subscribed topics with the broker's columns.
 
     Consumed offsets live in the query checkpoint, so a restarted query
-    resumes where it stopped.  Needs the Kafka connector on the classpath.
+    resumes where it stopped; it fails when the broker no longer has them.  Needs the Kafka connector on the classpath.
     """
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topics)
             .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
             .load())

@@ -85,6 +85,8 @@ def make_state_function(gap_us: int, interval_us: int, kinds: tuple[str, ...] =
                 iv, n, lo, hi = summary
                 had_state = state.exists
                 first0, last0, total0 = state.get if had_state else (None, None, 0)
+                # An occurrence that arrives late never moves the last one backwards.
+                hi = np.maximum.accumulate(np.maximum(hi, last0) if had_state and lo[0] - last0 <= gap_us else hi)
                 prev_hi = np.concatenate([[last0 if had_state else lo[0]], hi[:-1]])
                 brk = (lo - prev_hi) > gap_us
                 if not had_state:
@@ -99,7 +101,7 @@ def make_state_function(gap_us: int, interval_us: int, kinds: tuple[str, ...] =
                 ends_at = np.append(starts_at[1:] - 1, len(n) - 1)
                 firsts = lo[starts_at].copy()
                 if continues:
-                    firsts[0] = first0
+                    firsts[0] = min(first0, int(firsts[0]))
                 lasts = hi[ends_at]
                 run_totals = totals[ends_at]
                 if "expired" in kinds:
@@ -136,17 +138,27 @@ def make_state_function(gap_us: int, interval_us: int, kinds: tuple[str, ...] =
     return update
 
 
+def tolerate_delay(lines: DataFrame, seconds: int) -> DataFrame:
+    """Move ``ts`` forward and let the watermark trail by as much.
+
+    The watermark stands at the latest event time, so runs expire exactly, but only lines
+    more than ``seconds`` behind it are dropped.  ``word_runs`` moves the times back.
+    """
+    return (lines.withColumn("ts", F.col("ts") + F.make_dt_interval(secs=F.lit(seconds)))
+            .withWatermark("ts", f"{seconds} seconds"))
+
+
 def word_runs(events: DataFrame, gap_seconds: int = 10, interval_seconds: int = 5,
-              kinds: tuple[str, ...] = ("count", "expired", "session")) -> DataFrame:
+              kinds: tuple[str, ...] = ("count", "expired", "session"), moved_seconds: int = 0) -> DataFrame:
     """Stateful per-word runs over token events (``ts``, ``word``).
 
     ``events`` must carry an event-time watermark on ``ts``; set it on the
     line stream before tokenizing, so every line (even one without tokens)
-    advances event time.  Output: ``kind``, ``word``, ``batch_start``,
+    advances event time.  ``moved_seconds`` is what ``tolerate_delay`` added to ``ts``.  Output: ``kind``, ``word``, ``batch_start``,
     ``first_seen``, ``last_seen``, ``total``.
     """
     fn = make_state_function(gap_seconds * 1_000_000, interval_seconds * 1_000_000, kinds)
-    keyed = events.select("word", "ts", F.unix_micros("ts").alias("us"))
+    keyed = events.select("word", "ts", (F.unix_micros("ts") - moved_seconds * 1_000_000).alias("us"))
     out = keyed.groupBy("word").applyInPandasWithState(
         fn, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
     return out.select("kind", "word", F.timestamp_micros("batch_start_us").alias("batch_start"),

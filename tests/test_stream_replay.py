@@ -171,3 +171,11 @@ def test_client_counts_stream_restart(spark, tmp_dir):
     assert second == {("h1",): 3, ("h2\tx",): 1}
     top = access_log.running_top_clients(stream(), f"{tmp_dir}/top").collect()
     assert sorted((r.rank, r.client, r.cnt) for r in top) == [(1, "h1", 3), (2, "h2\tx", 1)]
+
+
+def test_word_totals_over_many_batches_of_one_time(spark, tmp_dir):
+    src = f"{tmp_dir}/in"
+    for i, rows in enumerate(socket_rows([("a", 100), ("a", 100), ("a", 100), ("a b", 100)])):
+        write_batch(spark, src, i, rows, SOCKET_LINES)
+    results = ss.ttl_results(lines_stream(spark, src), f"{tmp_dir}/ttl")
+    assert as_dict(ss.ttl_word_counts_from(results), ["word"], "total") == {("a",): 4, ("b",): 1}

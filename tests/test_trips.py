@@ -40,6 +40,8 @@ def test_cleansing_cases(spark, tmp_dir):
         ({}, None),
         ({"pickup_datetime": "2013-02-30 10:00:00"}, "pickup_datetime"),
         ({"pickup_datetime": "bad"}, "pickup_datetime"),
+        ({"pickup_datetime": "2013-03-15 10:00:00\n"}, "pickup_datetime"),
+        ({"pickup_latitude": "40.7\n"}, "pickup_latitude"),
         ({"pickup_datetime": "2013-3-5 7:04:00"}, "pickup_datetime"),
         ({"pickup_datetime": "2013-04-01T08:00:00"}, "pickup_datetime"),
         ({"dropoff_datetime": "2013-05-06 11:12:13 EST"}, "dropoff_datetime"),

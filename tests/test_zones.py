@@ -101,3 +101,12 @@ def test_holes_borders_and_islands(spark):
     assert [got[i] for i in range(len(pts))] == [p[2] for p in pts]
     border = spark.createDataFrame([(0, 4.0, 2.0)], "i int, x double, y double")
     assert index.tag(border, "x", "y", "z").collect()[0].z in (1, 2)
+
+
+def test_dropoffs_and_pickups_list_the_same_zones(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    pickups = {r.zone_id: r.borough for r in zones.zone_pickup_counts(spark, folder).collect()}
+    dropoffs = zones.zone_dropoff_counts(spark, folder).collect()
+    assert {r.zone_id: r.borough for r in dropoffs} == pickups
+    tagged = zones._tagged(spark, folder)
+    assert sum(r.n_dropoffs for r in dropoffs) == tagged.where("dropoff_zone_id is not null").count()
