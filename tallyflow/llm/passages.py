@@ -21,8 +21,10 @@ from tallyflow.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_wor
 
 PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
-#: A passage of similarity 0.75 shares a window under at least one of them 99.6 % of the time.
 HASH_FUNCTIONS = 4
+#: Windows that two texts must share to be compared.  An equal passage shares one under each
+#: function; one of similarity 0.75 shares two or more 95 % of the time, a closer one more often.
+SHARED_WINDOWS = 2
 SIMILARITY = 0.75
 #: Texts compared in one block, with the texts they may repeat.
 BLOCK_DOCUMENTS = 64
@@ -119,7 +121,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     windows = compact_windows(texts)
     shared = windows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where(
         "source_id < last").drop("last")
-    pairs = saved(windows.join(shared, "key").where("source_id < doc_id").groupBy("doc_id", "source_id").count(), "pairs")
+    pairs = saved(windows.join(shared, "key").where("source_id < doc_id").groupBy("doc_id", "source_id").count()
+                  .where(F.col("count") >= SHARED_WINDOWS), "pairs")
     # Documents with the same main source are compared together: each text is sent once, and
     # sources once for each block.
     main = pairs.groupBy("doc_id").agg(F.max_by("source_id", "count").alias("family"))
