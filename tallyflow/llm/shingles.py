@@ -36,7 +36,7 @@ _powers: dict[np.uint64, np.ndarray] = {}
 
 def _power(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         factors = np.full(max(n, BLOCK_BYTES), base)
         factors[0] = 1
         _powers[base] = np.multiply.accumulate(factors)
