@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from tallyflow.llm.common import read_corpus_table, whole_text
 
 #: Labelled texts of each class that the model is trained on, at most.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 1500
 FOLDS = 5
 NGRAMS = (3, 4, 5)
 BUCKETS = 2 ** 20
 DIMENSIONS = 8
 #: Standard errors by which a subword's frequencies must differ between the classes.
-LEAST_DIFFERENCE = 3.0
+LEAST_DIFFERENCE = 5.0
 ROUNDS = 300
 WORD = re.compile(r"[^\W_]+")
 
@@ -49,7 +49,7 @@ def text_bag(text: str) -> np.ndarray:
     found: set[int] = set()
     for word in set(WORD.findall(text.lower())):
         found.update(subwords(word))
-    return np.array(sorted(found), dtype=np.int64)
+    return np.array(sorted(found), dtype=np.int32)
 
 
 class SubwordModel(NamedTuple):
@@ -72,7 +72,7 @@ def train_model(texts: list[str], toxic: list[int], rounds: int = ROUNDS) -> Sub
     """Fit vectors and softmax by full-batch gradient descent with adaptive steps."""
     y = np.array(toxic, dtype=np.int64)
     bags = [text_bag(text) for text in texts]
-    seen = np.stack([np.bincount(np.concatenate([b for b, t in zip(bags, y) if t == k] or [np.zeros(0, np.int64)]),
+    seen = np.stack([np.bincount(np.concatenate([b for b, t in zip(bags, y) if t == k] or [np.zeros(0, np.int32)]),
                                  minlength=BUCKETS) for k in (0, 1)]).astype(float)
     totals = np.array([[max(1, np.sum(y == k))] for k in (0, 1)])
     share = (seen + 0.5) / (totals + 1)
