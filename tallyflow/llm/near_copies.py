@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.common import read_corpus_table, saved, whole_text
 from tallyflow.llm.components import connected_components
-from tallyflow.llm.shingles import hash_shingles, hash_words, mix, shingle_set, text_blocks
+from tallyflow.llm.shingles import hash_shingles, hash_words, shingle_set, text_blocks
 
 #: Documents are linked when they share so many percent of the union of their shingles.
 SIMILAR_PERCENT = 75
@@ -53,7 +53,7 @@ def registers(smallest: np.ndarray, filled: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Set size, set digest, registers and band keys of every document."""
+    """Set size, set digest and registers of every document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch.column(1)):
@@ -74,19 +74,21 @@ def sketch_documents(docs: DataFrame, id_column: str, text_column: str) -> DataF
                 codes = np.zeros((last - first, BUCKETS), dtype=np.uint16)
                 if some.any():
                     codes[some] = registers(smallest[some], filled[some])
-                bands = codes.reshape(len(codes), -1, BAND_REGISTERS).astype(np.uint64)
-                keys = np.arange(bands.shape[1], dtype=np.uint64)[None, :]
-                for k in range(BAND_REGISTERS):
-                    keys = mix(keys * np.uint64(65599) + bands[:, :, k])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column(0).slice(first, last - first),
                     "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(digests, pa.binary()),
-                    "registers": pa.array([row.tobytes() for row in codes], pa.binary()),
-                    "bands": pa.array(list(keys.astype(np.int64)), pa.list_(pa.int64()))})
+                    "registers": pa.array([row.tobytes() for row in codes], pa.binary())})
 
     id_type = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text"))
-            .mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, set_id binary, registers binary, bands array<long>"))
+            .mapInArrow(sketch, f"doc_id {id_type}, n_shingles long, set_id binary, registers binary"))
+
+
+def band_keys(registers: Column) -> Column:
+    """One key for each band: its number and registers (two bytes each), hashed."""
+    size = 2 * BAND_REGISTERS
+    return F.transform(F.sequence(F.lit(0), F.lit(BUCKETS // BAND_REGISTERS - 1)),
+                       lambda band: F.xxhash64(band, F.substring(registers, band * size + 1, F.lit(size))))
 
 
 def _similar(one: np.ndarray, other: np.ndarray, n_one: np.ndarray, n_other: np.ndarray) -> np.ndarray:
@@ -220,7 +222,7 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
     classes = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("first")), "classes")
     own = saved(filled.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
                 .dropDuplicates(["doc_id"]), "sketches")
-    banded = own.select("doc_id", F.explode("bands").alias("band"))
+    banded = own.select("doc_id", F.explode(band_keys(F.col("registers"))).alias("band"))
     # Each member of a band is compared with the band's first document, never all with all.
     firsts = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     met = saved(banded.join(firsts, "band"), "bands")
