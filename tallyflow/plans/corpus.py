@@ -108,22 +108,23 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_totals_table(run_dir: str) -> CountTable:
-    """Word counts that remember which files they contain."""
-    return CountTable(f"{run_dir}/word_counts", ["word"], [T.StringType()], source="file_name")
+    """Word counts that remember which lines of which files they contain."""
+    return CountTable(f"{run_dir}/word_counts", ["word"], [T.StringType()],
+                      source="file_name", position="line_no")
 
 
 def merge_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Merge the token counts of newly arrived files into a persistent word-count table.
+    """Merge the token counts of newly arrived lines into a persistent word-count table.
 
-    ``lines`` is a stream of corpus lines (file_name, line).  Files already in
-    the table are skipped, so a file delivered again is not counted twice, and
-    each merge is keyed by its batch id, so a retried batch replaces itself.
+    ``lines`` is a stream of corpus lines (file_name, line_no, line).  Lines already in
+    the table are skipped, so a file delivered again is not counted twice and one that
+    arrives in parts is counted whole; each merge is keyed by its batch id, so a retried batch replaces itself.
     """
     table = word_totals_table(run_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        per_file = counts.word_count(batch, by=["file_name"])
-        table.merge(per_file, batch_id, sources=batch.select("file_name"))
+        fresh = table.unmerged(batch, batch_id)
+        table.merge(counts.word_count(fresh), batch_id, sources=fresh)
 
     run_until_done(start(lines, merge, f"{run_dir}/checkpoint", "append", trigger or AVAILABLE_NOW))
     return table.current(lines.sparkSession)

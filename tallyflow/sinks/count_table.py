@@ -4,8 +4,9 @@ Each merge writes a new version of the whole (small, aggregated) table:
 ``version(b) = version(latest committed < b) + counts(b)``.  Versions are
 keyed by the caller's batch id, so re-running batch ``b`` recomputes the same
 version from the same base and overwrites it: a batch is counted once however
-often it is retried.  Optionally the table also records the source units
-(for example file names) it has absorbed and skips any unit seen before.
+often it is retried.  Optionally the table also records which positions of which
+source (for example lines of a file) it has absorbed, so that they can be left out
+when they arrive again.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyflow.operators.ranges import merge_ranges, outside_ranges, position_ranges
 from tallyflow.sinks.batches import BatchTable
 
 
 class CountTable:
     def __init__(self, path: str, keys: list[str], key_types: list[T.DataType],
-                 value: str = "cnt", source: str | None = None):
+                 value: str = "cnt", source: str | None = None, position: str | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
         self.value = value
         self.source = source
+        self.position = position
         self.schema = T.StructType([T.StructField(k, t) for k, t in zip(keys, key_types)]
                                    + [T.StructField(value, T.LongType())])
-        self.sources_schema = T.StructType([T.StructField(source or "source", T.StringType())])
+        self.sources_schema = T.StructType([T.StructField(source or "source", T.StringType()),
+                                            T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
         self._data = BatchTable(f"{self.path}/data")
         self._sources = BatchTable(f"{self.path}/sources")
 
@@ -46,30 +50,26 @@ class CountTable:
             return spark.createDataFrame([], self.schema)
         return self._data.read_batch(spark, self.schema, ids[-1])
 
-    def merged_sources(self, spark: SparkSession) -> DataFrame:
-        ids = self._data.committed(spark)
-        if not ids or not self.source:
-            return spark.createDataFrame([], self.sources_schema)
-        return self._sources.read_batch(spark, self.sources_schema, ids[-1])
+    def unmerged(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of batch ``batch_id`` whose source and position no earlier batch has merged."""
+        _, seen = self._base(rows.sparkSession, batch_id)
+        return outside_ranges(rows, seen, [self.source], self.position)
 
     def merge(self, counts: DataFrame, batch_id: int, sources: DataFrame | None = None) -> None:
         """Add ``counts`` (keys + value) as batch ``batch_id``.
 
-        With a source column, pass the batch's source units in ``sources``;
-        rows of ``counts`` must then carry that column too, and units already
-        merged are skipped.
+        With a source column, pass the rows that were counted in ``sources``: their
+        positions are recorded together with the counts.
         """
         spark = counts.sparkSession
         if batch_id in self._data.committed(spark):
             return
         base, seen = self._base(spark, batch_id)
-        if self.source:
-            counts = counts.join(seen, self.source, "left_anti")
-            new_sources = sources.select(self.source).distinct().join(seen, self.source, "left_anti")
         counts = counts.groupBy(*self.keys).agg(F.sum(self.value).alias(self.value))
         merged = (base.unionByName(counts).groupBy(*self.keys)
                   .agg(F.sum(self.value).cast("bigint").alias(self.value)))
         if self.source:
             # Sources first: the data folder's success marker is the commit point.
-            self._sources.write(seen.unionByName(new_sources), batch_id)
+            new = position_ranges(sources, [self.source], self.position)
+            self._sources.write(merge_ranges(seen.unionByName(new), [self.source]), batch_id)
         self._data.write(merged, batch_id)

@@ -179,3 +179,41 @@ def test_word_totals_over_many_batches_of_one_time(spark, tmp_dir):
         write_batch(spark, src, i, rows, SOCKET_LINES)
     results = ss.ttl_results(lines_stream(spark, src), f"{tmp_dir}/ttl")
     assert as_dict(ss.ttl_word_counts_from(results), ["word"], "total") == {("a",): 4, ("b",): 1}
+
+
+def test_word_merge_counts_files_that_arrive_in_parts(spark, tmp_dir):
+    src = f"{tmp_dir}/in"
+    write_batch(spark, src, 0, [(1, "f1", 1, "a"), (4, "f1", 4, "c")], CORPUS_LINES)
+    write_batch(spark, src, 1, [(2, "f1", 2, "a b"), (4, "f1", 4, "c")], CORPUS_LINES)
+    got = as_dict(corpus.merge_word_counts(corpus.file_stream(spark, src, CORPUS_LINES, 1), f"{tmp_dir}/wc"), ["word"], "cnt")
+    assert got == {("a",): 2, ("b",): 1, ("c",): 1}
+
+
+def test_ingest_keeps_offsets_that_arrive_out_of_order(spark, tmp_dir):
+    src = f"{tmp_dir}/in"
+    batches = [[5], [6, 2], [2, 3, 5], [4]]
+    for i, offsets in enumerate(batches):
+        write_batch(spark, src, i, [(b"k", b"w", "lines", 0, offset, ts(100), 0) for offset in offsets], KAFKA_RECORDS)
+    job = MessageIngest(f"{tmp_dir}/ing")
+    job.run(kafka.record_stream(spark, src, max_files_per_trigger=1))
+    assert sorted(r.offset for r in job.table(spark).collect()) == [2, 3, 4, 5, 6]
+    last = job.offsets.committed(spark)[-1]
+    assert [(r["first"], r["last"]) for r in spark.read.parquet(job.offsets.folder(last)).collect()] == [(2, 6)]
+
+
+def test_ingest_retried_after_a_failure_between_its_writes(spark, tmp_dir):
+    rows = [(b"k", b"w", "lines", 0, offset, ts(100), 0) for offset in (0, 1)]
+    batch = spark.createDataFrame(rows, KAFKA_RECORDS)
+    job = MessageIngest(f"{tmp_dir}/ing")
+    write_marks = job.marks.write
+
+    def fail(*args):
+        raise OSError("disk full")
+
+    job.marks.write = fail
+    with pytest.raises(OSError):
+        job._handle(batch, 0)
+    job.marks.write = write_marks
+    job._handle(batch, 0)
+    job._handle(batch, 1)
+    assert sorted(r.offset for r in job.table(spark).collect()) == [0, 1]
