@@ -233,7 +233,8 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
                   .agg(F.count("*").alias("bands"), F.min(F.struct("band", "n")).alias("band"))
                   .select("a", "b", "bands", "band.band", "band.n"), "pairs")
     # First with the one it shares most bands with; a pair already joined needs no other proof.
-    closest = (stars.groupBy("b").agg(F.max_by(F.struct("a", "band", "n"), "bands").alias("x"))
+    # Ties go by id, so that every step that reads these pairs sees the same ones.
+    closest = (stars.groupBy("b").agg(F.max(F.struct("bands", "a", "band", "n")).alias("x"))
                .select("x.a", "b", "x.band", "x.n"))
     links = saved(_confirmed(_estimated(closest, own), texts), "links")
     components = connected_components(links)

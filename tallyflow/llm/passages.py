@@ -125,7 +125,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
                   .where(F.col("count") >= SHARED_WINDOWS), "pairs")
     # Documents with the same main source are compared together: each text is sent once, and
     # sources once for each block.
-    main = pairs.groupBy("doc_id").agg(F.max_by("source_id", "count").alias("family"))
+    # Sources with as many windows are told apart by id: blocks are sized and filled in separate steps.
+    main = pairs.groupBy("doc_id").agg(F.max(F.struct("count", "source_id"))["source_id"].alias("family"))
     sizes = main.groupBy("family").count().select("family", F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("blocks"))
     blocks = main.join(sizes, "family").select("doc_id", "family", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
     placed = saved(pairs.join(blocks, "doc_id").select("family", "block", "doc_id", "source_id"), "pairs")

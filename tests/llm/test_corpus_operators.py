@@ -104,6 +104,24 @@ def test_repeated_passages(docs):
     assert kept[6].text is None and kept[9].text == "two words"
 
 
+def test_passages_from_equally_good_sources(spark):
+    # Every text holds two of twelve passages, so it shares as much with several earlier texts.
+    pool = [prose(200 + k, 60) for k in range(12)]
+    picks = [(k % 12, (k * 5 + k // 12 + 1) % 12) for k in range(300)]
+    picks = [(a, b) for a, b in picks if a != b]
+    docs = spark.createDataFrame([(i, " ".join([pool[a], prose(1000 + i, 20), pool[b]])) for i, (a, b) in enumerate(picks)],
+                                 "doc_id long, text string").repartition(8)
+    covered = {}
+    for r in passages.repeated_passages(docs).collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.start_word, r.end_word))
+    seen = set()
+    for i, (a, b) in enumerate(picks):
+        expected = set(range(60)) if a in seen else set()
+        expected |= set(range(80, 140)) if b in seen else set()
+        assert expected <= covered.get(i, set()), i
+        seen |= {a, b}
+
+
 def test_encoding_matches_the_tokenizer_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = bpe.read_ranks(path)
