@@ -131,11 +131,16 @@ def keep_quality(docs: DataFrame, text_column: str = "text") -> DataFrame:
     Null, empty and very short texts are rejected; repeated rows are judged alike and
     all stay or go; an empty table stays empty.
     """
-    def rules(text: Column) -> dict[str, Column]:
-        return quality_rules(text_measures(text, text_words(text)))
-
-    order = rule_order(docs, rules(F.col("text")), text_column)
-    return docs.where(passes_cascade(rules(whole_text(F.col(text_column))), order))
+    def verdict(words: Column) -> Column:
+        measures = text_measures(text, words)
+        shared = [measures[name].alias(name) for name in ("word_chars", "n_letters")]
+        return let(F.struct(*shared), lambda known: passes_cascade(
+            quality_rules(measures | {name: known[name] for name in ("word_chars", "n_letters")}), order))
+
+    order = rule_order(docs, quality_rules(text_measures(F.col("text"), text_words(F.col("text")))), text_column)
+    text = whole_text(F.col(text_column))
+    # Several rules use the same words and counts; a filter would compute them anew for each use.
+    return docs.where(let(text_words(text), verdict))
 
 
 def measure_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
