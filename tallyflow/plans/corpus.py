@@ -13,7 +13,7 @@ from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.count_table import CountTable
 from tallyflow.sinks.tables import write_table
 from tallyflow.sources.schemas import CORPUS_LINES
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_table, read_text_lines
 from tallyflow.streaming.runner import AVAILABLE_NOW, run_until_done, start
 from tallyflow.streaming.sources import file_stream
 
@@ -66,6 +66,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(result, new_run_dir(spark, "word_count"))
 
 
+def text_file_word_count(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every token in the plain-text files under ``path``: word, cnt."""
+    return counts.word_count(read_text_lines(spark, path))
+
+
 def frequent_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words occurring at least twice, most frequent first: word, cnt."""
     c = counts.at_least(counts.word_count(_lines(spark, folder)), MIN_COUNT)

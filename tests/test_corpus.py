@@ -30,3 +30,12 @@ def test_approx_words_within_bounds(spark, data_root):
     for r in top:
         assert abs(r.cnt_est - exact[r.word]) <= 0.001 * n
         assert exact[r.word] >= c10 - 0.002 * n
+
+
+def test_counts_words_of_text_files(spark, tmp_dir):
+    # All three line ends, an empty line, a line of spaces and a last line without an end.
+    for name, data in (("one.txt", b"a  b\r\na\rb\n\n   \n"), ("two.txt", b"a b ")):
+        with open(f"{tmp_dir}/{name}", "wb") as file:
+            file.write(data)
+    found = {r.word: r.cnt for r in corpus.text_file_word_count(spark, tmp_dir).collect()}
+    assert found == {"a": 3, "b": 3, "": 2}
