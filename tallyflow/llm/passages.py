@@ -3,8 +3,9 @@
 Four hash functions order the five-word shingles of a text.  For each of them a Cartesian
 tree groups all stretches of at least 46 shingles (50 words) that have the same smallest
 shingle: one compact window stands for all of them.  Two texts that share a passage have
-a window with the same smallest shingle, so an equality join on those shingles finds the
-texts to compare.  Comparing them gives the exact extent of each repeated passage.
+a window with the same smallest shingle.  Many texts share such a shingle by a common phrase
+alone, so the shingles around it are compared among all texts that hold it.  Comparing the
+texts found this way gives the exact extent of each repeated passage.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ HASH_FUNCTIONS = 4
 #: function; one of similarity 0.75 shares two or more 95 % of the time, a closer one more often.
 SHARED_WINDOWS = 2
 SIMILARITY = 0.75
+#: Shingles around the smallest one of a window; a passage of 46 with it lies among them.
+SURROUNDINGS = 2 * PASSAGE_SHINGLES - 1
+#: Surroundings compared in one task come from two groups of about this size.
+CELL_ROWS = 2000
+#: Slots of the filter for smallest shingles that several texts hold: 16 MB for any corpus.
+FILTER_BITS = 2 ** 27
 #: Texts compared in one block, with the texts they may repeat.
 BLOCK_DOCUMENTS = 64
 #: Shingles of one text whose windows are built together.
@@ -61,8 +70,20 @@ def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
         first, last = np.concatenate([first, root + 1]), np.concatenate([root, last])
 
 
-def compact_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``key`` (hash function and smallest shingle) of every compact window."""
+def surroundings(shingles: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """16-bit hashes of the shingles around each place ``at``, 0 outside of ``begin:end``."""
+    places = at[:, None] + np.arange(1 - PASSAGE_SHINGLES, PASSAGE_SHINGLES)
+    inside = (places >= begin[:, None]) & (places < end[:, None])
+    short = np.maximum(shingles >> np.uint64(48), np.uint64(1)).astype(np.uint16)
+    return np.where(inside, short[np.clip(places, 0, len(short) - 1)], np.uint16(0))
+
+
+def compact_windows(docs: DataFrame, held: Broadcast | None = None) -> DataFrame:
+    """``doc_id`` and ``key`` (hash function and smallest shingle) of every compact window.
+
+    With ``held``, a filter of keys, only windows that pass it are returned, with the
+    shingles ``around`` the smallest one.
+    """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, _, data, offsets in text_blocks(batch.column(1)):
@@ -78,18 +99,112 @@ def compact_windows(docs: DataFrame) -> DataFrame:
                         owner.append(i)
                 if not first:
                     continue
-                keys, owners = [], []
+                keys, owners, around = [], [], []
                 for k in range(HASH_FUNCTIONS):
                     values = mix(shingles ^ mix(np.array([k + 1], dtype=np.uint64)))
                     at = window_minima(values, np.array(first), np.array(last))
+                    if held is not None:
+                        slot = (values[at] % np.uint64(FILTER_BITS)).astype(np.int64)
+                        at = at[(held.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0]
                     keys.append(values[at])
                     owners.append(np.searchsorted(words.first, at, side="right") - 1)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).take(pa.array(np.concatenate(owners) + start)),
-                    "key": np.concatenate(keys).astype(np.int64)})
+                    if held is not None:
+                        begin = words.first[owners[-1]]
+                        around.append(surroundings(shingles, at, begin, begin + counts[owners[-1]]))
+                columns = {"doc_id": batch.column(0).take(pa.array(np.concatenate(owners) + start)),
+                           "key": np.concatenate(keys).astype(np.int64)}
+                if held is not None:
+                    data = pa.py_buffer(np.concatenate(around).tobytes())
+                    sizes = np.arange(len(columns["key"]) + 1, dtype=np.int32) * (2 * SURROUNDINGS)
+                    columns["around"] = pa.Array.from_buffers(pa.binary(), len(columns["key"]), [None, pa.py_buffer(sizes), data])
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(windows, f"doc_id {id_type}, key long")
+    return docs.mapInArrow(windows, f"doc_id {id_type}, key long" + (", around binary" if held is not None else ""))
+
+
+def hold_a_passage(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether a passage of ``own`` surroundings is similar to the ``other`` ones, row by row."""
+    shared = np.zeros(own.shape, dtype=bool)
+    for k in range(SURROUNDINGS):
+        shared |= own == other[:, k:k + 1]
+    shared &= own > 0
+    # A stretch is similar enough if this sum does not fall from its first to its last shingle.
+    sums = np.zeros((len(own), SURROUNDINGS + 1))
+    np.cumsum(shared - 2 * SIMILARITY / (1 + SIMILARITY), axis=1, out=sums[:, 1:])
+    least = np.minimum.accumulate(np.where(shared, sums[:, :-1], np.inf), axis=1)[:, :PASSAGE_SHINGLES]
+    return (shared[:, PASSAGE_SHINGLES - 1:] & (sums[:, PASSAGE_SHINGLES:] >= least - 1e-9)).any(axis=1)
+
+
+def first_holders(around: np.ndarray, begin: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with a passage that an earlier row of their group holds too, and the first such row.
+
+    ``begin`` is the first row of each row's group, ``doc`` tells documents apart.
+    """
+    # Bits of the shingles rule out most pairs: a similar passage leaves few of them unshared.
+    bits = np.zeros((len(around), 512), dtype=bool)
+    bits[np.arange(len(around))[:, None], around & 511] = True
+    bits = np.packbits(bits, axis=1).view(np.uint64)
+    length = np.count_nonzero(around, axis=1)
+    needed = int(2 * SIMILARITY / (1 + SIMILARITY) * PASSAGE_SHINGLES)
+    least = np.bitwise_count(bits).sum(axis=1, dtype=np.int64) - (length - needed) - 1
+    place = np.arange(len(around)) - begin
+    open_rows, rows, sources = np.flatnonzero(length >= PASSAGE_SHINGLES), [], []
+    for k in range(int(place.max(initial=0))):
+        open_rows = open_rows[place[open_rows] > k]
+        source = begin[open_rows] + k
+        alike = np.bitwise_count(bits[open_rows] & bits[source]).sum(axis=1, dtype=np.int64) >= least[open_rows]
+        maybe = np.flatnonzero(alike & (doc[open_rows] != doc[source]))
+        if len(maybe):
+            maybe = maybe[hold_a_passage(around[open_rows[maybe]], around[source[maybe]])]
+            rows.append(open_rows[maybe])
+            sources.append(source[maybe])
+            open_rows = np.delete(open_rows, maybe)
+    none = [np.zeros(0, dtype=np.int64)]
+    return np.concatenate(rows or none), np.concatenate(sources or none)
+
+
+def passage_pairs(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``source_id`` for every window with a passage that an earlier document holds.
+
+    All holders of a smallest shingle are compared.  Those of a frequent one are dealt to
+    groups, and each two groups are compared in a task of their own.
+    """
+    shared = saved(compact_windows(texts).groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        .where("first < last").select("key", "n"), "keys")
+    slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
+    held = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, bitmap in (shared.groupBy(F.shiftright(slot, 15).alias("part"))
+                         .agg(F.bitmap_construct_agg(slot.bitwiseAND(2 ** 15 - 1))).toLocalIterator()):
+        held[part * 4096:(part + 1) * 4096] = np.frombuffer(bitmap, dtype=np.uint8)
+    windows = compact_windows(texts, texts.sparkSession.sparkContext.broadcast(held))
+    # There are few frequent shingles: each has more than CELL_ROWS windows.
+    groups = F.broadcast(shared.where(F.col("n") > CELL_ROWS).select("key", F.ceil(F.col("n") / CELL_ROWS).alias("groups")))
+    group = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
+    other = F.explode(F.when(F.col("groups").isNull(), F.array(F.lit(0).cast("long")))
+                      .otherwise(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
+    cells = (windows.join(groups, "key", "left").withColumn("group", F.coalesce(group, F.lit(0))).withColumn("other", other)
+             .groupBy("key", F.least("group", "other").alias("a"), F.greatest("group", "other").alias("b"))
+             .agg(F.array_sort(F.collect_set(F.struct("doc_id", "around"))).alias("holders"))
+             .where(F.size("holders") > 1).select("holders"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column(0)).to_numpy()
+            ends, first = np.cumsum(sizes), 0
+            while first < len(sizes):
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + 10 * CELL_ROWS)))
+                holders = batch.column(0).slice(first, last - first).flatten()
+                ids = holders.field(0)
+                around = np.frombuffer(b"".join(holders.field(1).to_pylist()), dtype=np.uint16).reshape(-1, SURROUNDINGS)
+                begin = np.repeat(np.cumsum(sizes[first:last]) - sizes[first:last], sizes[first:last])
+                rows, sources = first_holders(around, begin, ids.dictionary_encode().indices.to_numpy())
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), ids.take(pa.array(sources))], ["doc_id", "source_id"])
+                first = last
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return cells.mapInArrow(search, f"doc_id {id_type}, source_id {id_type}")
 
 
 def similar_stretches(shared: np.ndarray) -> list[tuple[int, int]]:
@@ -118,10 +233,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text")))
-    windows = compact_windows(texts)
-    shared = windows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where(
-        "source_id < last").drop("last")
-    pairs = saved(windows.join(shared, "key").where("source_id < doc_id").groupBy("doc_id", "source_id").count()
+    pairs = saved(passage_pairs(texts).groupBy("doc_id", "source_id").count()
                   .where(F.col("count") >= SHARED_WINDOWS), "pairs")
     # Documents with the same main source are compared together: each text is sent once, and
     # sources once for each block.

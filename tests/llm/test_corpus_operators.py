@@ -122,6 +122,23 @@ def test_passages_from_equally_good_sources(spark):
         seen |= {a, b}
 
 
+@pytest.mark.parametrize("cell_rows", [2000, 3])
+def test_passages_whose_parts_stand_in_earlier_texts(spark, monkeypatch, cell_rows):
+    # Earlier texts hold parts of a passage that are too short to count; two later texts hold all of it.
+    monkeypatch.setattr(passages, "CELL_ROWS", cell_rows)
+    texts, expected = [], set()
+    for k in range(20):
+        words = prose(3000 + k, 60).split()
+        for part in (words[:35], words[15:50], words[25:]):
+            texts.append(" ".join([prose(4000 + len(texts), 60), *part, prose(5000 + len(texts), 60)]))
+        for _ in range(2):
+            texts.append(" ".join([prose(4000 + len(texts), 60), *words, prose(5000 + len(texts), 60)]))
+        expected.add((len(texts) - 1, len(texts) - 2, 60, 120))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found} == expected
+
+
 def test_encoding_matches_the_tokenizer_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = bpe.read_ranks(path)
