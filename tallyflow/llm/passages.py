@@ -25,9 +25,6 @@ from tallyflow.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_wor
 PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
 HASH_FUNCTIONS = 4
-#: Windows that two texts must share to be compared.  An equal passage shares one under each
-#: function; one of similarity 0.75 shares two or more 95 % of the time, a closer one more often.
-SHARED_WINDOWS = 2
 SIMILARITY = 0.75
 #: Shingles around the smallest one of a window; a passage of 46 with it lies among them.
 SURROUNDINGS = 2 * PASSAGE_SHINGLES - 1
@@ -125,10 +122,12 @@ def compact_windows(docs: DataFrame, held: Broadcast | None = None) -> DataFrame
 
 def hold_a_passage(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Whether a passage of ``own`` surroundings is similar to the ``other`` ones, row by row."""
-    shared = np.zeros(own.shape, dtype=bool)
+    # Turned around, each comparison runs over all rows at once.
+    places, others = np.ascontiguousarray(own.T), np.ascontiguousarray(other.T)
+    shared = np.zeros(places.shape, dtype=bool)
     for k in range(SURROUNDINGS):
-        shared |= own == other[:, k:k + 1]
-    shared &= own > 0
+        shared |= places == others[k]
+    shared = np.ascontiguousarray((shared & (places > 0)).T)
     # A stretch is similar enough if this sum does not fall from its first to its last shingle.
     sums = np.zeros((len(own), SURROUNDINGS + 1))
     np.cumsum(shared - 2 * SIMILARITY / (1 + SIMILARITY), axis=1, out=sums[:, 1:])
@@ -233,8 +232,8 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text")))
-    pairs = saved(passage_pairs(texts).groupBy("doc_id", "source_id").count()
-                  .where(F.col("count") >= SHARED_WINDOWS), "pairs")
+    # One shared window is enough: an edited passage may have no other.
+    pairs = saved(passage_pairs(texts).groupBy("doc_id", "source_id").count(), "pairs")
     # Documents with the same main source are compared together: each text is sent once, and
     # sources once for each block.
     # Sources with as many windows are told apart by id: blocks are sized and filled in separate steps.
