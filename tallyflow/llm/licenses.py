@@ -10,6 +10,8 @@ not also report the unversioned license.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +114,7 @@ LICENSE_NAMES = [
 #: Label, keyword and wording of clauses that identify a license without naming it.
 CLAUSES = [
     ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", r"permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "distribute this software", r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
@@ -123,9 +125,16 @@ CLAUSES = [
     ("proprietary", "confidential", r"proprietary and confidential"),
 ]
 
-#: Beginnings of words without which no rule applies; they are looked for in the text as it is.
-VOCABULARY = ["licen", "copyright", "rights", "spdx", "gpl", "bsd", "cc0", "cc by", "cc-by", "public", "hereby",
-              "redistribut", "proprietary"]
+
+def needed_words(keyword: str, pattern: str) -> str:
+    """Words that every match of a rule holds: ``licen`` if the pattern asks for it, else the keyword."""
+    while (shorter := re.sub(r"\(\?:[^()]*\)\?", "", pattern)) != pattern:
+        pattern = shorter
+    return "licen" if "licen" in pattern and "|" not in pattern else keyword
+
+
+#: Words without which no rule applies; they are looked for in the text as it is.
+VOCABULARY = sorted({"spdx", *(needed_words(keyword, pattern) for _, keyword, pattern in LICENSE_NAMES + CLAUSES)})
 
 GRANT = (r"(?:licen[cs]ed|released|distributed|published|provided|available|covered) "
          r"(?:under|by) (?:the )?(?:terms of (?:the )?)?")
@@ -133,8 +142,8 @@ GRANT = (r"(?:licen[cs]ed|released|distributed|published|provided|available|cove
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
     """All rules in order: (priority, label, keyword, pattern over spaced words)."""
-    rules = [(TAG, label, keyword, rf"spdx license identifier (?:{label.replace('-', ' ').replace('.', ' ')})")
-             for label, keyword, _ in LICENSE_NAMES]
+    rules = [(TAG, label, "spdx", rf"spdx license identifier (?:{label.replace('-', ' ').replace('.', ' ')})")
+             for label in dict.fromkeys(label for label, _, _ in LICENSE_NAMES)]
     rules += [(CLAUSE, label, keyword, GRANT + name) for label, keyword, name in LICENSE_NAMES]
     rules += [(CLAUSE, label, keyword, wording) for label, keyword, wording in CLAUSES]
     rules += [(NAME, label, keyword, name) for label, keyword, name in LICENSE_NAMES]
@@ -144,7 +153,7 @@ def signature_rules() -> list[tuple[int, str, str, str]]:
 def speaks_of_licenses(text: Column) -> Column:
     """Whether a text holds any of the vocabulary, in any case; most texts end here."""
     first = "".join(sorted({stem[0] + stem[0].upper() for stem in VOCABULARY}))
-    rest = "|".join(sorted({stem[1:] for stem in VOCABULARY}))
+    rest = "|".join(sorted({stem[1:].replace(" ", "[^0-9A-Za-z]+") for stem in VOCABULARY}))
     return text.rlike(f"[{first}](?i:{rest})")
 
 

@@ -60,6 +60,23 @@ def test_longer_license_name_hides_the_shorter(spark):
     assert [r.label for r in licenses.detect_licenses(docs).collect()] == ["gpl-3.0"]
 
 
+def shortest_match(pattern: str) -> str:
+    """The words of a license rule without its optional parts."""
+    while (shorter := re.sub(r"\(\?:[^()]*\)\?", "", pattern)) != pattern:
+        pattern = shorter
+    pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", pattern).replace("[cs]", "s")
+    return re.sub(r".\?", "", re.sub(r"\[(.)[^]]*\]", r"\1", pattern))
+
+
+def test_every_license_rule_finds_a_text_of_its_own(spark):
+    cases = [(label, shortest_match(pattern)) for label, _, pattern in licenses.LICENSE_NAMES + licenses.CLAUSES]
+    cases += [(label, f"SPDX-License-Identifier: {label.upper()}") for label, _, _ in licenses.LICENSE_NAMES]
+    cases += [("apache-2.0", "Released under Apache 2.0"), ("cc-by", "Text: CC-BY"), ("wtfpl", "WTFPL")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = rows(licenses.scan_licenses(docs))
+    assert [case for i, case in enumerate(cases) if case[0] not in found[i].labels.split(",")] == []
+
+
 def test_quality_measures(docs):
     found = rows(quality.measure_quality(docs))
     for i, text in TEXTS:
