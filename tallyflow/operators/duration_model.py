@@ -6,7 +6,8 @@ fixed-width sparse vector (no vocabulary pass, bounded width); the label is
 the trip duration in seconds.
 Training and evaluation are distributed Spark ML stages over the zoned clean
 trips.  Trips with a non-positive duration or one longer than a day are
-recording errors rather than trips and are not used for learning.
+recording errors rather than trips and are not used for learning.  They stay among
+the held-out trips, so the reported errors cover every kind of trip.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ CATEGORICAL = ["pickup_hour", "pickup_dow", "pickup_zone_id", "dropoff_zone_id",
 HASH_WIDTH = 1 << 18
 
 
-def training_rows(zoned_trips: DataFrame) -> DataFrame:
-    """Feature columns and label ``duration_s`` for trips with a plausible duration."""
+def feature_rows(zoned_trips: DataFrame) -> DataFrame:
+    """Feature columns and label ``duration_s`` of all trips."""
     duration = (F.col("dropoff_ts") - F.col("pickup_ts")) / F.lit(1000.0)
-    return (zoned_trips.select(
+    return zoned_trips.select(
         # From epoch seconds, so that the session time zone plays no part; 1970-01-01 was a Thursday.
         F.pmod(F.floor(F.col("pickup_ts") / 3_600_000), F.lit(24)).cast("int").alias("pickup_hour"),
         F.pmod(F.floor(F.col("pickup_ts") / 86_400_000) + 4, F.lit(7)).cast("int").alias("pickup_dow"),
@@ -35,7 +36,11 @@ def training_rows(zoned_trips: DataFrame) -> DataFrame:
         F.concat_ws(">", F.col("pickup_zone_id").cast("string"), F.col("dropoff_zone_id").cast("string"))
         .alias("zone_pair"),
         duration.alias("duration_s"))
-        .where((F.col("duration_s") > 0) & (F.col("duration_s") <= MAX_DURATION_S)))
+
+
+def plausible(rows: DataFrame) -> DataFrame:
+    """Rows whose duration can be learnt from."""
+    return rows.where((F.col("duration_s") > 0) & (F.col("duration_s") <= MAX_DURATION_S))
 
 
 # Ridge penalties tried; the one with the lowest validation error is kept.
@@ -51,23 +56,26 @@ def pipeline(reg_param: float = 0.01) -> tuple[Pipeline, LinearRegression]:
 
 
 def fit(rows: DataFrame, reg_params: list[float] | None = None, seed: int = 42) -> PipelineModel:
-    """Fit the pipeline, choosing the ridge penalty on a validation split of ``rows``."""
+    """Fit the pipeline to the plausible ``rows``, choosing the ridge penalty on a validation split."""
     pipe, lr = pipeline()
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_params or REG_PARAMS).build()
     evaluator = RegressionEvaluator(labelCol="duration_s", predictionCol="prediction", metricName="rmse")
     tvs = TrainValidationSplit(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
                                trainRatio=0.8, seed=seed, parallelism=4)
-    return tvs.fit(rows).bestModel
+    return tvs.fit(plausible(rows)).bestModel
 
 
 def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row of held-out metrics, with a predict-the-mean baseline for comparison."""
+    """One row of metrics over all ``test`` rows, with a predict-the-mean baseline for comparison.
+
+    ``n_train`` counts the rows learnt from, ``n_left_out`` the others of ``train``.
+    """
     pred = model.transform(test)
     ev = RegressionEvaluator(labelCol="duration_s", predictionCol="prediction")
     spark = test.sparkSession
-    mean = train.agg(F.avg("duration_s")).first()[0]
+    n_train, mean = plausible(train).agg(F.count("*"), F.avg("duration_s")).first()
     base = test.select(F.sqrt(F.avg((F.col("duration_s") - F.lit(mean)) ** 2)).alias("b")).first()["b"]
-    row = (train.count(), test.count(), ev.evaluate(pred, {ev.metricName: "rmse"}),
+    row = (n_train, train.count() - n_train, test.count(), ev.evaluate(pred, {ev.metricName: "rmse"}),
            ev.evaluate(pred, {ev.metricName: "mae"}), ev.evaluate(pred, {ev.metricName: "r2"}), base)
-    return spark.createDataFrame([row], "n_train long, n_test long, rmse double, mae double, r2 double, "
+    return spark.createDataFrame([row], "n_train long, n_left_out long, n_test long, rmse double, mae double, r2 double, "
                                         "baseline_rmse double")

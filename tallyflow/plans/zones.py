@@ -108,7 +108,7 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_dir(spark, "trip_duration_model")
     zoned = write_table(zones.zoned(_tagged(spark, folder)), f"{run}/zoned")
-    rows = duration_model.training_rows(zoned)
+    rows = duration_model.feature_rows(zoned)
     train, test = rows.randomSplit([0.8, 0.2], seed=42)
     model = duration_model.fit(train)
     model.write().overwrite().save(f"{run}/model")

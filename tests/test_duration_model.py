@@ -18,13 +18,23 @@ def test_learns_zone_and_hour_effects(spark):
         rows.append(("L", "B", "B", pickup, pickup + int(d * 1000), pz, dz))
     trips = spark.createDataFrame(rows, "license string, pickup_borough string, drop_borough string, "
                                         "pickup_ts long, dropoff_ts long, pickup_zone_id int, dropoff_zone_id int")
-    data = duration_model.training_rows(trips)
+    data = duration_model.feature_rows(trips)
     train, test = data.randomSplit([0.8, 0.2], seed=1)
     m = duration_model.evaluate(duration_model.fit(train), train, test).first()
     assert m.n_train + m.n_test == 4000
     assert m.r2 > 0.8 and m.rmse < 0.5 * m.baseline_rmse
 
 
+def test_implausible_trips_are_held_out_but_not_learnt_from(spark):
+    # Made-up trips: every tenth takes no time or more than a day.
+    rows = [(0, 600_000 if i % 10 else (i % 20) * 10_000_000, i % 5, 1) for i in range(400)]
+    data = duration_model.feature_rows(spark.createDataFrame(
+        rows, "pickup_ts long, dropoff_ts long, pickup_zone_id int, dropoff_zone_id int"))
+    m = duration_model.evaluate(duration_model.fit(data, [0.01]), data, data).first()
+    assert (m.n_train, m.n_left_out, m.n_test) == (360, 40, 400)
+    assert m.rmse > 1000
+
+
 def test_model_job_reports_held_out_metrics(spark, data_root):
     m = zones.trip_duration_model(spark, f"{data_root}/sf0.01").first()
     assert m.n_train > 0 and m.n_test > 0
