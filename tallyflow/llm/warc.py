@@ -4,8 +4,8 @@ Equal payloads are found by their digest: only the headers of the records are sh
 capture of a payload keeps it as a ``response`` record; the others become ``revisit`` records that
 refer to it and hold no payload.  Reading joins them to their originals again.
 
-Archives are written and read with Spark's text format, so that files are split among tasks, failed
-tasks leave nothing behind, and no file is held whole in memory.  Every record starts with a line that
+Archives are written and read with Spark's text format, so that failed tasks leave nothing behind and
+no file is held whole in memory.  Every record starts with a line that
 names its archive by a random id.  Text captured before the archive was written cannot hold that line,
 so it separates records whatever the payloads contain.
 """
@@ -96,10 +96,13 @@ def record_text(archive: str) -> Column:
                     F.when(revisit, F.lit("")).otherwise(F.col("payload")))
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Write ``capture_id``, ``url``, ``payload``, its size and digest, ``record_type``, ``refers_to`` to a new folder."""
+def write_archive(records: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write ``capture_id``, ``url``, ``payload``, its size and digest, ``record_type``, ``refers_to`` to a new folder.
+
+    Each task compresses its file as a whole; with ``compression="none"`` files can also be split for reading.
+    """
     archive = f"<urn:uuid:{uuid.uuid4()}>"
-    records.select(record_text(archive).alias("value")).write.option("lineSep", END_OF_RECORD).text(path)
+    records.select(record_text(archive).alias("value")).write.option("lineSep", END_OF_RECORD).text(path, compression=compression)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -155,19 +158,20 @@ def captures_of(pages: DataFrame) -> DataFrame:
                         F.octet_length(payload).cast("long").alias("payload_bytes"), payload_digest(payload).alias("payload_digest"))
 
 
-def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0, compression: str = "gzip") -> None:
     """Write pages (``page_id``, ``url``, ``html``) to a new archive that stores equal payloads once.
 
     Repeated and null ids are kept as records of their own (a null one is never referred to); a null
     url is left out of the headers, and line breaks in urls are percent-encoded; an empty table gives an archive without records.  Each page is written whole, and other columns are not read.
     """
     captures = captures_of(pages)
-    kinds = resolve_copies(captures.select("capture_id", "payload_bytes", "payload_digest"), least_bytes)
+    headers = saved(captures.select("capture_id", "payload_bytes", "payload_digest"), "capture_headers")
+    kinds = resolve_copies(headers, least_bytes)
     # A page whose id repeats with another payload is told apart by its digest.
     kinds = kinds.select(F.col("capture_id").alias("kind_id"), F.col("payload_digest").alias("kind_digest"),
                          "record_type", "refers_to").distinct()
     same = F.col("capture_id").eqNullSafe(F.col("kind_id")) & (F.col("payload_digest") == F.col("kind_digest"))
-    write_archive(captures.join(kinds, same), path)
+    write_archive(captures.join(kinds, same), path, compression)
 
 
 def page_records(spark: SparkSession, folder: str) -> DataFrame:

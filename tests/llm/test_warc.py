@@ -54,7 +54,7 @@ def test_shared_payload_beside_many_others(spark, tmp_dir):
 def test_split_files(spark, tmp_dir):
     # Line breaks at the end of a payload look like the beginning of the end of a record.
     pages = [(i, f"u{i}", "z" * (i * 37 % 900) + "\r\n" * (i % 4) + "WARC/1.1\r\n" * (i % 3)) for i in range(3000)]
-    warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), f"{tmp_dir}/a")
+    warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2), f"{tmp_dir}/a", compression="none")
     sizes = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     try:
         for size in (3001, 70_000):
