@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators import counts, messages
+from tallyflow.operators import activity, counts, messages
 from tallyflow.plans import stream_sql as q
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.tables import write_table
@@ -20,14 +20,10 @@ from tallyflow.sources.schemas import KAFKA_RECORDS
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming import words
 from tallyflow.streaming.ingest import MessageIngest
-from tallyflow.streaming.pipelines import AppendOnly, LastSnapshot, LatestPerKey, SummedPerKey
+from tallyflow.streaming.pipelines import LastSnapshot, LatestPerKey, MergedBatches, SummedPerKey, View
 from tallyflow.streaming.sources import file_stream
-from tallyflow.streaming.ttl import tolerate_delay, word_runs
 
 LATE_US = 10_000_000
-# Late messages are flagged partition by partition at ingest.  Spark's own watermark spans all
-# partitions, so it trails by as much as one partition may lag behind the others.
-PARTITION_LAG_S = 1800
 TOP_K = 10
 
 # Distinct messages with their text (null when null or not UTF-8) and lateness.
@@ -128,39 +124,42 @@ def stream_kafka_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return pipe.run(totals)
 
 
+def _windowed(spark: SparkSession, folder: str, name: str, summarize: View, merge: View, view: View | None = None) -> DataFrame:
+    """Merge summaries of the words of on-time messages.
+
+    Late messages were flagged at ingest, each by the messages of its own partition.  No other
+    watermark applies, so a partition that lags behind the others by any time loses nothing.
+    """
+    run = new_run_dir(spark, name)
+    lines = _lines(ingest(spark, folder, run), spark, on_time=True)
+    return MergedBatches(f"{run}/words", summarize, merge, view).run(lines)
+
+
 def stream_kafka_sliding_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts per 10-second window sliding by 5 seconds, late messages left out."""
-    run = new_run_dir(spark, "stream_kafka_sliding_word_counts")
-    job = ingest(spark, folder, run)
-    c = words.sliding_counts(words.token_events(_lines(job, spark, on_time=True)), "10 seconds", "5 seconds",
-                             f"{PARTITION_LAG_S} seconds")
-    return LatestPerKey(f"{run}/windows", ["window_start", "word"]).run(c).select(
-        "window_start", "window_end", "word", "cnt")
+    keys = ["window_start", "window_end", "word"]
+    return _windowed(spark, folder, "stream_kafka_sliding_word_counts",
+                     lambda df: words.sliding_counts(words.token_events(df), "10 seconds", "5 seconds", None),
+                     lambda rows: rows.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
 
 def stream_kafka_window_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """First appearance of each word per 10-second window, late messages left out."""
-    run = new_run_dir(spark, "stream_kafka_window_dedup")
-    job = ingest(spark, folder, run)
-    d = words.window_dedup(words.token_events(_lines(job, spark, on_time=True)), "10 seconds", f"{PARTITION_LAG_S} seconds")
-    return AppendOnly(f"{run}/dedup").run(d)
+    return _windowed(spark, folder, "stream_kafka_window_dedup",
+                     lambda df: words.window_words(words.token_events(df), "10 seconds"), lambda rows: rows.distinct())
 
 
-def _ttl(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    run = new_run_dir(spark, name)
-    job = ingest(spark, folder, run)
-    lines = tolerate_delay(_lines(job, spark, on_time=True), PARTITION_LAG_S)
-    out = word_runs(words.token_events(lines), 10, 5, ("count", "expired"), PARTITION_LAG_S)
-    return LatestPerKey(f"{run}/runs", ["kind", "word", "batch_start", "first_seen"]).run(out)
+def _activity(spark: SparkSession, folder: str, view: View) -> DataFrame:
+    return _windowed(spark, folder, "stream_kafka_ttl",
+                     lambda df: activity.summarize(words.token_events(df, keep_empty=True), "word", 5),
+                     lambda rows: activity.merge_summaries(rows, "word"), view)
 
 
 def stream_kafka_ttl_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals over on-time messages that restart after ten idle seconds."""
-    r = _ttl(spark, folder, "stream_kafka_ttl")
-    return r.where(F.col("kind") == "count").select("batch_start", "word", "total")
+    return _activity(spark, folder, lambda df: activity.run_totals(df, "word", 10, 5))
 
 
 def stream_kafka_ttl_expiry_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Word runs over on-time messages that expired after ten idle seconds."""
-    r = _ttl(spark, folder, "stream_kafka_ttl")
-    return r.where(F.col("kind") == "expired").select("word", "last_seen", "total")
+    return _activity(spark, folder, lambda df: activity.expired_runs(df, "word", 10))

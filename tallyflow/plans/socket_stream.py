@@ -9,25 +9,25 @@ query's sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.operators import activity
 from tallyflow.plans import stream_sql as q
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sources.schemas import SOCKET_LINES
 from tallyflow.streaming import words
-from tallyflow.streaming.pipelines import AppendOnly, LastSnapshot, LatestPerKey, SummedPerKey
+from tallyflow.streaming.pipelines import AppendOnly, LastSnapshot, LatestPerKey, LiveJob, MergedBatches, SummedPerKey
 from tallyflow.streaming.sources import file_stream
-from tallyflow.streaming.ttl import tolerate_delay, word_runs
+from tallyflow.streaming.ttl import clock_totals
 
 INTERVAL_S = 5
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
 WATERMARK = "10 seconds"
 TTL_S = 10
-# Lines may arrive so many seconds behind the latest one and still count.
-DELAY_S = 60
-GAP = "10 seconds"
 
 # Token occurrences with their arrival time in epoch microseconds.
 _EVENTS = f"SELECT epoch_us(timestamp) AS us, unnest({q.tokens_sql('value')}) AS word FROM socket_lines"
@@ -59,8 +59,7 @@ def batch_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = Non
 
 def sliding_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
     counts = words.sliding_counts(words.token_events(lines), WINDOW, SLIDE, WATERMARK)
-    return LatestPerKey(run_dir, ["window_start", "word"]).run(counts, trigger).select(
-        "window_start", "window_end", "word", "cnt")
+    return LatestPerKey(run_dir, ["window_start", "word"]).run(counts, trigger)
 
 
 def running_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -73,37 +72,42 @@ def running_counts_complete(lines: DataFrame, run_dir: str, trigger: dict | None
     return LastSnapshot(run_dir).run(totals, trigger)
 
 
-def ttl_results(lines: DataFrame, run_dir: str, trigger: dict | None = None,
-                kinds: tuple[str, ...] = ("count", "expired")) -> DataFrame:
-    """Per-word run rows (counts, expiry notices, sessions), latest value per row key."""
-    events = words.token_events(tolerate_delay(lines, DELAY_S))
-    out = word_runs(events, TTL_S, INTERVAL_S, kinds, DELAY_S)
-    # A count row is keyed by its interval, a notice or session row by its run's first occurrence.
-    return LatestPerKey(run_dir, ["kind", "word", "batch_start", "first_seen"]).run(out, trigger)
+def word_activity(lines: DataFrame, run_dir: str, view: Callable[[DataFrame], DataFrame],
+                  trigger: dict | None = None) -> DataFrame | LiveJob:
+    """Occurrences per word and interval, merged over all batches; ``view`` makes the result of them."""
+    job = MergedBatches(run_dir, lambda df: activity.summarize(words.token_events(df, keep_empty=True), "word", INTERVAL_S),
+                        lambda rows: activity.merge_summaries(rows, "word"), view)
+    return job.run(lines, trigger)
 
 
-def ttl_word_counts_from(results: DataFrame) -> DataFrame:
-    return results.where(F.col("kind") == "count").select("batch_start", "word", "total")
+def ttl_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame | LiveJob:
+    """Running totals per word and interval; a word idle for ``TTL_S`` starts again from zero."""
+    return word_activity(lines, run_dir, lambda df: activity.run_totals(df, "word", TTL_S, INTERVAL_S), trigger)
 
 
-def ttl_expiry_notices_from(results: DataFrame) -> DataFrame:
-    return results.where(F.col("kind") == "expired").select("word", "last_seen", "total")
+def ttl_expiry_notices(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame | LiveJob:
+    """Runs that have been idle for longer than ``TTL_S`` at the latest line."""
+    return word_activity(lines, run_dir, lambda df: activity.expired_runs(df, "word", TTL_S), trigger)
 
 
-def sessions_from(results: DataFrame) -> DataFrame:
-    return results.where(F.col("kind") == "session").select(
-        "word", F.col("first_seen").alias("session_start"),
-        (F.col("last_seen") + F.expr(f"INTERVAL {TTL_S} SECONDS")).alias("session_end"),
-        F.col("total").alias("cnt"))
+def clock_ttl_word_counts(lines: DataFrame, run_dir: str, trigger: dict | None = None,
+                          ttl_seconds: float = TTL_S) -> DataFrame | LiveJob:
+    """Running totals of words heard within the last seconds by the clock: word, total.
 
+    Expired words leave the state by timers, which keep the query busy for good: without a
+    processing-time trigger, everything available is counted as one batch.
+    """
+    job = LatestPerKey(run_dir, ["word"], view=lambda df: df.where("total is not null"))
+    return job.run(clock_totals(words.token_events(lines), ttl_seconds), trigger or {"once": True})
 
-def window_dedup(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
-    return AppendOnly(run_dir).run(words.window_dedup(words.token_events(lines), WINDOW, WATERMARK), trigger)
 
+def word_sessions(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame | LiveJob:
+    """Sessions per word, open ones included."""
+    return word_activity(lines, run_dir, lambda df: activity.sessions(df, "word", TTL_S), trigger)
 
-def word_sessions(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Sessions per word, open ones included (runs of the per-word state machine)."""
-    return sessions_from(ttl_results(lines, run_dir, trigger, kinds=("session",)))
+
+def window_dedup(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
+    return AppendOnly(run_dir).run(words.window_dedup(words.token_events(lines), WINDOW, WATERMARK), trigger)
 
 
 def approx_distinct_words(lines: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -145,12 +149,17 @@ def stream_running_counts_complete(spark: SparkSession, folder: str) -> DataFram
 
 def stream_ttl_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals that restart after ten idle seconds: batch_start, word, total."""
-    return ttl_word_counts_from(ttl_results(_replay(spark, folder), new_run_dir(spark, "stream_ttl")))
+    return ttl_word_counts(_replay(spark, folder), new_run_dir(spark, "stream_ttl"))
 
 
 def stream_ttl_expiry_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that expired after ten idle seconds: word, last_seen, total."""
-    return ttl_expiry_notices_from(ttl_results(_replay(spark, folder), new_run_dir(spark, "stream_ttl")))
+    return ttl_expiry_notices(_replay(spark, folder), new_run_dir(spark, "stream_ttl"))
+
+
+def stream_clock_ttl_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals where a word idle for ten seconds of clock time is dropped: word, total."""
+    return clock_ttl_word_counts(_replay(spark, folder), new_run_dir(spark, "stream_clock_ttl"))
 
 
 def stream_window_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,9 @@
 """A persistent table of counts per key, merged batch by batch without double counting.
 
-Each merge writes a new version of the whole (small, aggregated) table:
-``version(b) = version(latest committed < b) + counts(b)``.  Versions are
-keyed by the caller's batch id, so re-running batch ``b`` recomputes the same
-version from the same base and overwrites it: a batch is counted once however
-often it is retried.  Optionally the table also records which positions of which
-source (for example lines of a file) it has absorbed, so that they can be left out
-when they arrive again.
+A batch writes only the counts of its own keys; they are added up when the table is read and, from
+time to time, for good.  A batch is counted once however often it is retried.  Optionally the table
+also records which positions of which source (for example lines of a file) it has absorbed, so that
+they can be left out when they arrive again.
 """
 
 from __future__ import annotations
@@ -16,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators.ranges import merge_ranges, outside_ranges, position_ranges
-from tallyflow.sinks.batches import BatchTable
+from tallyflow.sinks.merged import MergedTable
 
 
 class CountTable:
     def __init__(self, path: str, keys: list[str], key_types: list[T.DataType],
-                 value: str = "cnt", source: str | None = None, position: str | None = None):
+                 value: str = "cnt", source: str | None = None, position: str | None = None, fold_after: int = 20):
         self.path = path.rstrip("/")
         self.keys = keys
         self.value = value
@@ -31,28 +28,19 @@ class CountTable:
                                    + [T.StructField(value, T.LongType())])
         self.sources_schema = T.StructType([T.StructField(source or "source", T.StringType()),
                                             T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
-        self._data = BatchTable(f"{self.path}/data")
-        self._sources = BatchTable(f"{self.path}/sources")
+        self._data = MergedTable(f"{self.path}/data", self._sum, fold_after)
+        self._sources = MergedTable(f"{self.path}/sources", lambda ranges: merge_ranges(ranges, [source or "source"]), fold_after)
 
-    def _base(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        prev = self._data.latest_before(spark, batch_id)
-        if prev is None:
-            return (spark.createDataFrame([], self.schema), spark.createDataFrame([], self.sources_schema))
-        data = self._data.read_batch(spark, self.schema, prev)
-        sources = (self._sources.read_batch(spark, self.sources_schema, prev) if self.source
-                   else spark.createDataFrame([], self.sources_schema))
-        return data, sources
+    def _sum(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table after the latest committed merge."""
-        ids = self._data.committed(spark)
-        if not ids:
-            return spark.createDataFrame([], self.schema)
-        return self._data.read_batch(spark, self.schema, ids[-1])
+        return self._data.read(spark, self.schema)
 
     def unmerged(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Rows of batch ``batch_id`` whose source and position no earlier batch has merged."""
-        _, seen = self._base(rows.sparkSession, batch_id)
+        seen = self._sources.read(rows.sparkSession, self.sources_schema, before=batch_id)
         return outside_ranges(rows, seen, [self.source], self.position)
 
     def merge(self, counts: DataFrame, batch_id: int, sources: DataFrame | None = None) -> None:
@@ -61,15 +49,9 @@ class CountTable:
         With a source column, pass the rows that were counted in ``sources``: their
         positions are recorded together with the counts.
         """
-        spark = counts.sparkSession
-        if batch_id in self._data.committed(spark):
+        if self._data.committed(counts.sparkSession, batch_id):
             return
-        base, seen = self._base(spark, batch_id)
-        counts = counts.groupBy(*self.keys).agg(F.sum(self.value).alias(self.value))
-        merged = (base.unionByName(counts).groupBy(*self.keys)
-                  .agg(F.sum(self.value).cast("bigint").alias(self.value)))
         if self.source:
-            # Sources first: the data folder's success marker is the commit point.
-            new = position_ranges(sources, [self.source], self.position)
-            self._sources.write(merge_ranges(seen.unionByName(new), [self.source]), batch_id)
-        self._data.write(merged, batch_id)
+            # Sources first: the counts' success marker is the commit point.
+            self._sources.add(position_ranges(sources, [self.source], self.position), batch_id)
+        self._data.add(self._sum(counts), batch_id)

@@ -1,166 +1,43 @@
-"""Per-word runs of activity over event time: TTL totals, expiry notices, sessions.
+"""Running totals that are dropped when a key stays idle for some seconds of clock time.
 
-A run is a maximal sequence of a word's occurrences whose gaps are at most
-``gap``.  Per word the state is the open run: (first occurrence, last
-occurrence, total).  An occurrence more than ``gap`` after the previous one
-closes the run and starts a new one.  A run that sees no later occurrence
-of its word closes through an event-time timeout once the watermark passes
-``last + gap``, and its state is removed.
-
-The function emits, per micro-batch:
-
-- ``count``    one row per (word, interval) touched: the run total at the interval's end;
-- ``expired``  one row per closed run: last occurrence and total;
-- ``session``  one row per run touched: first and last occurrence and total so far.
-
-Input rows are reduced chunk by chunk to (interval, count, first, last), so
-memory per word is bounded by the number of intervals in a micro-batch, not
-by the word's number of occurrences.  No run can break inside an interval
-shorter than the gap, which makes the per-interval summary exact.
+Each partition first counts its own occurrences, so a busy word reaches its state as a few rows.
+Spark keeps one total per word in checkpointed state and removes it when the word's timer ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "first_us long, last_us long, total long"
-OUTPUT_SCHEMA = "kind string, word string, batch_start_us long, first_us long, last_us long, total long"
-
-
-_INT64_MAX = np.iinfo(np.int64).max
-_INT64_MIN = np.iinfo(np.int64).min
 
+def count_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences per word of one partition."""
+    for frame in frames:
+        yield frame.groupby("word", as_index=False, sort=False).size().rename(columns={"size": "cnt"})
 
-def _reduce(iv: np.ndarray, n: np.ndarray, lo: np.ndarray, hi: np.ndarray):
-    """Merge rows with equal interval: sum counts, min of firsts, max of lasts (sorted by interval)."""
-    u, inv = np.unique(iv, return_inverse=True)
-    cnt = np.bincount(inv, weights=n, minlength=len(u)).astype("int64")
-    first = np.full(len(u), _INT64_MAX, dtype="int64")
-    last = np.full(len(u), _INT64_MIN, dtype="int64")
-    np.minimum.at(first, inv, lo)
-    np.maximum.at(last, inv, hi)
-    return u, cnt, first, last
 
+def clock_totals(words: DataFrame, ttl_seconds: float = 10) -> DataFrame:
+    """Running ``total`` per ``word``; a null total says that the word was idle and has been dropped.
 
-def _summarize(chunks: Iterator[pd.DataFrame], interval_us: int):
-    acc = None
-    for pdf in chunks:
-        us = pdf["us"].to_numpy(dtype="int64")
-        if len(us) == 0:
-            continue
-        part = _reduce(np.floor_divide(us, interval_us), np.ones(len(us), dtype="int64"), us, us)
-        acc = part if acc is None else _reduce(*[np.concatenate([a, b]) for a, b in zip(acc, part)])
-    return acc
-
-
-def make_state_function(gap_us: int, interval_us: int, kinds: tuple[str, ...] = ("count", "expired", "session")):
-    if interval_us > gap_us:
-        raise ValueError("the interval must not be longer than the gap")
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        word = key[0]
-        out_kind, out_start, out_first, out_last, out_total = [], [], [], [], []
-
-        def emit(kind, starts, firsts, lasts, totals):
-            out_kind.extend([kind] * len(totals))
-            out_start.extend(starts)
-            out_first.extend(firsts)
-            out_last.extend(lasts)
-            out_total.extend(totals)
+    A word that returns after its time starts again from zero, also when its timer has not been handled yet.
+    """
+    ttl_ms = int(ttl_seconds * 1000)
 
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            first_us, last_us, total = state.get
             state.remove()
-            if "expired" in kinds:
-                emit("expired", [None], [first_us], [last_us], [total])
+            total = None
         else:
-            summary = _summarize(chunks, interval_us)
-            if summary is not None:
-                iv, n, lo, hi = summary
-                had_state = state.exists
-                first0, last0, total0 = state.get if had_state else (None, None, 0)
-                # An occurrence that arrives late never moves the last one backwards.
-                hi = np.maximum.accumulate(np.maximum(hi, last0) if had_state and lo[0] - last0 <= gap_us else hi)
-                prev_hi = np.concatenate([[last0 if had_state else lo[0]], hi[:-1]])
-                brk = (lo - prev_hi) > gap_us
-                if not had_state:
-                    brk[0] = False
-                run = np.cumsum(brk)
-                continues = had_state and not brk[0]
-                # Running total inside each run: cumulative sum minus the sum before the run started.
-                csum = np.cumsum(n)
-                starts_at = np.nonzero(np.concatenate([[True], run[1:] != run[:-1]]))[0]
-                before = np.repeat(csum[starts_at] - n[starts_at], np.diff(np.append(starts_at, len(n))))
-                totals = csum - before + np.where(run == 0, total0 if continues else 0, 0)
-                ends_at = np.append(starts_at[1:] - 1, len(n) - 1)
-                firsts = lo[starts_at].copy()
-                if continues:
-                    firsts[0] = min(first0, int(firsts[0]))
-                lasts = hi[ends_at]
-                run_totals = totals[ends_at]
-                if "expired" in kinds:
-                    # Runs closed inside this batch: the word's own next occurrence proves expiry.
-                    lead = had_state and bool(brk[0])
-                    emit("expired", [None] * (len(firsts) - 1 + lead),
-                         ([first0] if lead else []) + firsts[:-1].tolist(),
-                         ([last0] if lead else []) + lasts[:-1].tolist(),
-                         ([total0] if lead else []) + run_totals[:-1].tolist())
-                if "count" in kinds:
-                    emit("count", (iv * interval_us).tolist(), [None] * len(iv), [None] * len(iv), totals.tolist())
-                if "session" in kinds:
-                    emit("session", [None] * len(firsts), firsts.tolist(), lasts.tolist(), run_totals.tolist())
-                first, last, total = int(firsts[-1]), int(lasts[-1]), int(run_totals[-1])
-                timeout_ms = (last + gap_us) // 1000
-                watermark_ms = state.getCurrentWatermarkMs()
-                if watermark_ms > 0 and timeout_ms < watermark_ms:
-                    # Already idle for longer than the gap at the current watermark.
-                    state.remove()
-                    if "expired" in kinds:
-                        emit("expired", [None], [first], [last], [total])
-                else:
-                    state.update((first, last, total))
-                    state.setTimeoutTimestamp(timeout_ms)
-        if out_total:
-            yield pd.DataFrame({
-                "kind": out_kind, "word": [word] * len(out_total),
-                "batch_start_us": pd.array(out_start, dtype="Int64"),
-                "first_us": pd.array(out_first, dtype="Int64"),
-                "last_us": pd.array(out_last, dtype="Int64"),
-                "total": np.asarray(out_total, dtype="int64"),
-            })
-
-    return update
-
-
-def tolerate_delay(lines: DataFrame, seconds: int) -> DataFrame:
-    """Move ``ts`` forward and let the watermark trail by as much.
-
-    The watermark stands at the latest event time, so runs expire exactly, but only lines
-    more than ``seconds`` behind it are dropped.  ``word_runs`` moves the times back.
-    """
-    return (lines.withColumn("ts", F.col("ts") + F.make_dt_interval(secs=F.lit(seconds)))
-            .withWatermark("ts", f"{seconds} seconds"))
-
-
-def word_runs(events: DataFrame, gap_seconds: int = 10, interval_seconds: int = 5,
-              kinds: tuple[str, ...] = ("count", "expired", "session"), moved_seconds: int = 0) -> DataFrame:
-    """Stateful per-word runs over token events (``ts``, ``word``).
-
-    ``events`` must carry an event-time watermark on ``ts``; set it on the
-    line stream before tokenizing, so every line (even one without tokens)
-    advances event time.  ``moved_seconds`` is what ``tolerate_delay`` added to ``ts``.  Output: ``kind``, ``word``, ``batch_start``,
-    ``first_seen``, ``last_seen``, ``total``.
-    """
-    fn = make_state_function(gap_seconds * 1_000_000, interval_seconds * 1_000_000, kinds)
-    keyed = events.select("word", "ts", (F.unix_micros("ts") - moved_seconds * 1_000_000).alias("us"))
-    out = keyed.groupBy("word").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    return out.select("kind", "word", F.timestamp_micros("batch_start_us").alias("batch_start"),
-                      F.timestamp_micros("first_us").alias("first_seen"),
-                      F.timestamp_micros("last_us").alias("last_seen"), "total")
+            now = state.getCurrentProcessingTimeMs()
+            before, seen = state.get if state.exists else (0, now)
+            total = sum(int(frame["cnt"].sum()) for frame in frames) + (before if now - seen <= ttl_ms else 0)
+            state.update((total, now))
+            state.setTimeoutDuration(ttl_ms)
+        yield pd.DataFrame({"word": [key[0]], "total": pd.array([total], dtype="Int64")})
+
+    return (words.select("word").mapInPandas(count_partition, "word string, cnt long").groupBy("word")
+            .applyInPandasWithState(update, "word string, total long", "total long, seen long", "update",
+                                    GroupStateTimeout.ProcessingTimeTimeout))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import tokens
 
 
-def token_events(lines: DataFrame, line: str = "line", ts: str = "ts") -> DataFrame:
-    """One row per token occurrence: ``ts``, ``word``."""
-    return lines.select(F.col(ts).alias("ts"), F.explode(tokens(line)).alias("word"))
+def token_events(lines: DataFrame, line: str = "line", ts: str = "ts", keep_empty: bool = False) -> DataFrame:
+    """One row per token occurrence: ``ts``, ``word``; with ``keep_empty``, a null word for lines without tokens."""
+    explode = F.explode_outer if keep_empty else F.explode
+    return lines.select(F.col(ts).alias("ts"), explode(tokens(line)).alias("word"))
 
 
 def interval_start(ts: str = "ts", seconds: int = 5):
@@ -57,6 +58,12 @@ def window_dedup(events: DataFrame, size: str = "10 seconds", watermark: str = "
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word"))
 
 
+def window_words(events: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Every word once in each tumbling window it occurs in, without streaming state."""
+    return (events.select(F.window("ts", size).alias("w"), "word")
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word").distinct())
+
+
 def sessions(events: DataFrame, gap: str = "10 seconds", watermark: str | None = "10 seconds") -> DataFrame:
     """Activity sessions per word: word, session_start, session_end (last + gap), cnt."""
     if watermark:

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 @pytest.mark.parametrize("job,sql,ordered", [
     (access_log.stream_client_counts, access_log.CLIENT_COUNTS_SQL, False),
     (access_log.stream_top_clients, access_log.TOP_CLIENTS_SQL, False),
+    (access_log.stream_client_sessions, access_log.CLIENT_SESSIONS_SQL, False),
     (access_log.client_totals_upsert, access_log.CLIENT_COUNTS_SQL, False),
     (corpus.word_count_incremental_merge, corpus.WORD_COUNT_SQL, False),
     (trips.stream_trip_cleansing, trips.CLEAN_TRIPS_SQL, False),

@@ -92,11 +92,10 @@ def test_event_time_ttl(spark, tmp_dir):
     data = [("a a b", 100), ("a", 105), ("c", 130), ("a", 131)]
     for i, rows in enumerate(socket_rows(data)):
         write_batch(spark, src, i, rows, SOCKET_LINES)
-    res = ss.ttl_results(lines_stream(spark, src), f"{tmp_dir}/ttl")
-    counts = as_dict(ss.ttl_word_counts_from(res), ["batch_start", "word"], "total")
+    counts = as_dict(ss.ttl_word_counts(lines_stream(spark, src), f"{tmp_dir}/ttl"), ["batch_start", "word"], "total")
     assert counts == {(ts(100), "a"): 2, (ts(100), "b"): 1, (ts(105), "a"): 3, (ts(130), "c"): 1,
                       (ts(130), "a"): 1}
-    notices = sorted((r.word, r.last_seen, r.total) for r in ss.ttl_expiry_notices_from(res).collect())
+    notices = sorted((r.word, r.last_seen, r.total) for r in ss.ttl_expiry_notices(lines_stream(spark, src), f"{tmp_dir}/e").collect())
     # b expired (last 100, next line at 130); a's first run closed by its own return at 131;
     # c (130) and a (131) are still open when the stream ends.
     assert notices == [("a", ts(105), 3), ("b", ts(100), 1)]
@@ -177,8 +176,8 @@ def test_word_totals_over_many_batches_of_one_time(spark, tmp_dir):
     src = f"{tmp_dir}/in"
     for i, rows in enumerate(socket_rows([("a", 100), ("a", 100), ("a", 100), ("a b", 100)])):
         write_batch(spark, src, i, rows, SOCKET_LINES)
-    results = ss.ttl_results(lines_stream(spark, src), f"{tmp_dir}/ttl")
-    assert as_dict(ss.ttl_word_counts_from(results), ["word"], "total") == {("a",): 4, ("b",): 1}
+    totals = ss.ttl_word_counts(lines_stream(spark, src), f"{tmp_dir}/ttl")
+    assert as_dict(totals, ["word"], "total") == {("a",): 4, ("b",): 1}
 
 
 def test_word_merge_counts_files_that_arrive_in_parts(spark, tmp_dir):
