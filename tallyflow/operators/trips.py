@@ -117,6 +117,32 @@ def gaps_between_fares(clean: DataFrame, block_ms: int = 3_600_000) -> DataFrame
         (F.col("pickup_ts") - F.coalesce("_prev", "_carry")).alias("gap_ms"))
 
 
+def fare_waits(clean: DataFrame, longest_ms: int = 4 * 3_600_000) -> DataFrame:
+    """Time from each drop-off to the driver's next pickup: ``dropoff_lon``, ``dropoff_lat``, ``wait_ms``.
+
+    The next pickup is the first one later than the drop-off; waits longer than ``longest_ms`` are
+    breaks and left out.  Trips without a licence and those that end before they begin are ignored,
+    and repeated trips count once.  A licence's trips are split into blocks of the longest wait: the
+    next pickup lies in the drop-off's block or is the first of the block after it.
+    """
+    trips = (clean.where((F.col("license") != "") & (F.col("dropoff_ts") >= F.col("pickup_ts")))
+             .select("license", "pickup_ts", "dropoff_ts", "dropoff_lon", "dropoff_lat").distinct())
+
+    def block(time: str) -> Column:
+        return F.floor(F.col(time) / longest_ms).cast("bigint").alias("block")
+
+    pickups = trips.select("license", block("pickup_ts"), F.col("pickup_ts").alias("at")).distinct()
+    events = (trips.select("license", block("dropoff_ts"), F.col("dropoff_ts").alias("at"), "dropoff_lon", "dropoff_lat",
+                           F.lit(None).cast("bigint").alias("pickup"))
+              .unionByName(pickups.withColumn("pickup", F.col("at")), allowMissingColumns=True))
+    later = Window.partitionBy("license", "block").orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    first = pickups.groupBy("license", (F.col("block") - 1).alias("block")).agg(F.min("at").alias("first"))
+    return (events.withColumn("next", F.min("pickup").over(later)).where(F.col("pickup").isNull())
+            .join(first, ["license", "block"], "left")
+            .select("dropoff_lon", "dropoff_lat", (F.coalesce("next", "first") - F.col("at")).alias("wait_ms"))
+            .where(F.col("wait_ms") <= longest_ms))
+
+
 # Already-zoned trip records (text) -------------------------------------------------
 
 # Zoned-trip fields in the order they are checked; the two times must be whole numbers.

@@ -4,10 +4,9 @@ Zones are decoded once into a small table (one row per zone with its
 polygons and bounding box).  Tagging a point uses a grid index: every zone
 is listed under the grid cells its bounding box touches, a point looks up its
 own cell with an equi-join, and the exact polygon test runs only on that
-cell's candidates.  Candidates are kept as one array per cell sorted by zone
-id, so the first zone that contains the point is the lowest id and no
-aggregation (and no shuffle of the trip side) is needed.  The cell table is
-broadcast only after its size has been measured.
+cell's candidates.  Candidates are kept as one array per cell, and the lowest
+id among those that contain the point wins, so no aggregation (and no shuffle
+of the trip side) is needed.
 """
 
 from __future__ import annotations
@@ -16,16 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.geometry import polygons_contain
+from tallyflow.sinks.tables import write_table
 from tallyflow.sources.schemas import GEOJSON_COLLECTION
 
 UNKNOWN_BOROUGH = "Unknown Borough"
 ZONE_TYPES = ("Polygon", "MultiPolygon")
 # Broadcast the cell index only below this estimated size.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Largest number of cells one zone may cover; the cell size grows until it fits.
-MAX_CELLS_PER_ZONE = 64
-# Points farther out than this (in degrees) cannot be in any zone; they skip the lookup.
-COORD_LIMIT = 1.0e6
+# A zone is listed in a grid where it spans at most so many cells, and one more, each way.
+MOST_CELLS_ACROSS = 8
 
 
 def features(docs: DataFrame, doc: str = "geojson") -> DataFrame:
@@ -90,67 +88,67 @@ def zones(feats: DataFrame) -> DataFrame:
 class ZoneIndex:
     """Grid index over a zone table, ready to tag points.
 
-    Building it runs two small aggregates over the zone table (cell size and
-    index size); the zone table has one row per zone, so this is cheap and its
-    size is known before anything is broadcast.
+    Zones lie in grids of different cell sizes, by their own size: each is listed under a bounded
+    number of cells, and a zone that spans the city does not crowd the cells of small ones.  A point
+    looks up its cell in every grid in use.  With ``folder``, the index is stored there once, so no
+    later plan decodes zones or builds it again.  It is broadcast only if its measured size allows;
+    otherwise points are shuffled to their cells, and Spark splits busy ones.
     """
 
-    def __init__(self, zone_table: DataFrame, cell_size: float | None = None):
+    def __init__(self, zone_table: DataFrame, folder: str | None = None, cell_size: float | None = None):
         self.zones = zone_table
         z = zone_table.where(F.col("polygons").isNotNull() & F.col("min_lon").isNotNull())
-        if cell_size is None:
-            stats = z.agg(
-                F.percentile_approx(F.greatest(F.col("max_lon") - F.col("min_lon"),
-                                               F.col("max_lat") - F.col("min_lat")), 0.5).alias("typ"),
-                F.max(F.col("max_lon") - F.col("min_lon")).alias("w"),
-                F.max(F.col("max_lat") - F.col("min_lat")).alias("h"),
-            ).first()
-            # Half the typical zone size: a cell overlaps few zones, a zone spans few cells.
-            typ = stats["typ"] or 1.0
-            cell_size = max(typ / 2, 1e-9)
-            # Keep the largest zone to a bounded number of cells.
-            while ((stats["w"] or 0) / cell_size + 1) * ((stats["h"] or 0) / cell_size + 1) > MAX_CELLS_PER_ZONE:
-                cell_size *= 2
-        self.cell_size = float(cell_size)
-        cx = F.sequence(self._cell(F.col("min_lon")), self._cell(F.col("max_lon")))
-        cy = F.sequence(self._cell(F.col("min_lat")), self._cell(F.col("max_lat")))
+        extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+        self.bounds = z.agg(F.percentile_approx(extent, 0.5).alias("typical"), F.min("min_lon").alias("west"),
+                            F.max("max_lon").alias("east"), F.min("min_lat").alias("south"), F.max("max_lat").alias("north")).first()
+        # Half the typical zone size: a cell overlaps few zones, a zone spans few cells.
+        self.cell_size = float(cell_size or max((self.bounds["typical"] or 1.0) / 2, 1e-9))
+        grid = F.greatest(F.lit(0), F.ceil(F.log2(extent / (self.cell_size * MOST_CELLS_ACROSS)))).cast("int")
+        z = z.withColumn("grid", F.when(extent > 0, grid).otherwise(0))
+        cx = F.sequence(self._cell(F.col("min_lon"), F.col("grid")), self._cell(F.col("max_lon"), F.col("grid")))
+        cy = F.sequence(self._cell(F.col("min_lat"), F.col("grid")), self._cell(F.col("max_lat"), F.col("grid")))
         cand = F.struct("zone_id", "borough", "min_lon", "min_lat", "max_lon", "max_lat", "polygons")
-        cells = (z.select(F.explode(cx).alias("_cx"), "zone_id", "borough", "polygons",
-                          "min_lon", "min_lat", "max_lon", "max_lat")
-                 .select("_cx", F.explode(cy).alias("_cy"), "zone_id", "borough", "polygons",
-                         "min_lon", "min_lat", "max_lon", "max_lat")
-                 .groupBy("_cx", "_cy")
-                 .agg(F.sort_array(F.collect_list(cand)).alias("_cands")))
-        size = cells.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.aggregate(F.col("_cands"), F.lit(0),
-                              lambda acc, c: acc + F.size(F.flatten(F.flatten(c["polygons"]))))).alias("points"),
-        ).first()
-        self.index_rows = int(size["rows"] or 0)
-        self.index_bytes = 64 * self.index_rows + 40 * int(size["points"] or 0)
+        cells = (z.select("grid", F.explode(cx).alias("_cx"), cy.alias("cy"), cand.alias("zone"))
+                 .select("grid", "_cx", F.explode("cy").alias("_cy"), "zone")
+                 .groupBy("grid", "_cx", "_cy").agg(F.collect_list("zone").alias("_cands")))
+        if folder:
+            cells = write_table(cells, folder)
+        points = F.aggregate("_cands", F.lit(0), lambda acc, c: acc + F.size(F.flatten(F.flatten(c["polygons"]))))
+        # Every grid doubles the cell size, so there are few.
+        sizes = cells.groupBy("grid").agg(F.count(F.lit(1)).alias("rows"), F.sum(points).alias("points"),
+                                          F.max(F.size("_cands")).alias("candidates")).orderBy("grid").collect()
+        self.most_candidates = max((size["candidates"] for size in sizes), default=0)
+        self.index_bytes = sum(64 * size["rows"] + 40 * size["points"] for size in sizes)
         self.broadcastable = self.index_bytes <= MAX_BROADCAST_BYTES
-        self.cells = F.broadcast(cells) if self.broadcastable else cells
+        self.grids = {size["grid"]: cells.where(F.col("grid") == size["grid"]).drop("grid") for size in sizes}
 
-    def _cell(self, v: Column) -> Column:
-        return F.floor(v / F.lit(self.cell_size)).cast("bigint")
+    def _cell(self, v: Column, grid: Column) -> Column:
+        return F.floor(v / (self.cell_size * F.pow(F.lit(2.0), grid))).cast("bigint")
 
     def tag(self, df: DataFrame, lon: str, lat: str, zone_id: str, borough: str | None = None) -> DataFrame:
         """Add the id (and borough) of the lowest-id zone containing (lon, lat), or null."""
-        x, y = F.col(lon), F.col(lat)
-        usable = (x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-                  & (F.abs(x) < COORD_LIMIT) & (F.abs(y) < COORD_LIMIT))
-        keyed = (df.withColumn("_cx", F.when(usable, self._cell(x)))
-                 .withColumn("_cy", F.when(usable, self._cell(y))))
-        joined = keyed.join(self.cells, ["_cx", "_cy"], "left")
-        # Cheap bounding-box test first; the ray cast runs only on zones whose box holds the point.
-        boxed = F.filter(F.col("_cands"), lambda c: (x >= c["min_lon"]) & (x <= c["max_lon"])
-                         & (y >= c["min_lat"]) & (y <= c["max_lat"]))
-        hits = F.filter(boxed, lambda c: polygons_contain(c["polygons"], x, y))
-        first = F.try_element_at(hits, F.lit(1))
-        out = joined.withColumn("_hit", first).withColumn(zone_id, F.col("_hit.zone_id"))
+        x, y, b, hits = F.col(lon), F.col(lat), self.bounds, []
+        # Points outside the bounds of all zones, and those that are no numbers, have no cell.
+        usable = x.between(F.lit(b["west"]), F.lit(b["east"])) & y.between(F.lit(b["south"]), F.lit(b["north"]))
+        for grid, cells in self.grids.items():
+            df = (df.withColumn("_cx", F.when(usable, self._cell(x, F.lit(grid))))
+                  .withColumn("_cy", F.when(usable, self._cell(y, F.lit(grid)))))
+            df = df.join(F.broadcast(cells) if self.broadcastable else cells, ["_cx", "_cy"], "left")
+            # Cheap bounding-box test first; the ray cast runs only on zones whose box holds the point.
+            boxed = F.filter("_cands", lambda c: (x >= c["min_lon"]) & (x <= c["max_lon"])
+                             & (y >= c["min_lat"]) & (y <= c["max_lat"]))
+            inside = F.filter(boxed, lambda c: polygons_contain(c["polygons"], x, y))
+            found = F.array_min(F.transform(inside, lambda c: F.struct(c["zone_id"].alias("zone_id"), c["borough"].alias("borough"))))
+            df = df.withColumn(f"_hit{grid}", found).drop("_cx", "_cy", "_cands")
+            hits.append(f"_hit{grid}")
+        if not hits:
+            hit = F.lit(None).cast("struct<zone_id: int, borough: string>")
+        else:
+            hit = F.least(*hits) if len(hits) > 1 else F.col(hits[0])
+        out = df.withColumn("_hit", hit).withColumn(zone_id, F.col("_hit.zone_id"))
         if borough:
             out = out.withColumn(borough, F.col("_hit.borough"))
-        return out.drop("_cx", "_cy", "_cands", "_hit")
+        return out.drop("_hit", *hits)
 
 
 def tag_trips(trips: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -176,6 +174,12 @@ def unzoned(tagged: DataFrame) -> DataFrame:
     return tagged.where(either).select(*UNZONED_COLUMNS)
 
 
+def borough_waits(waits: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Waits per borough in which they begin: ``borough``, ``n_waits``, ``mean_wait_ms``."""
+    return (index.tag(waits, "dropoff_lon", "dropoff_lat", "zone_id", "borough").where(F.col("zone_id").isNotNull())
+            .groupBy("borough").agg(F.count(F.lit(1)).alias("n_waits"), F.avg("wait_ms").alias("mean_wait_ms")))
+
+
 def borough_pairs(zoned_trips: DataFrame) -> DataFrame:
     """Zoned trips per (pickup borough, drop-off borough)."""
     return zoned_trips.groupBy("pickup_borough", "drop_borough").agg(F.count(F.lit(1)).alias("n_trips"))

@@ -22,8 +22,9 @@ def zone_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_index(spark: SparkSession, folder: str) -> zones.ZoneIndex:
-    """Grid index over the decoded zones, built once per job."""
-    return zones.ZoneIndex(zone_table(spark, folder))
+    """Zones and their grid index, decoded and stored once per job."""
+    run = new_run_dir(spark, "zone_index")
+    return zones.ZoneIndex(write_table(zone_table(spark, folder), f"{run}/zones"), f"{run}/cells")
 
 
 def _tagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +63,18 @@ def borough_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return zones.borough_pairs(zones.zoned(_tagged(spark, folder)))
 
 
+def borough_fare_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long drivers wait for their next fare, by borough of the last drop-off.
+
+    Raw trips that fail cleansing go to a quarantine table; the report is written as a table.
+    """
+    run = new_run_dir(spark, "borough_fare_waits")
+    raw = read_table(spark, folder, "raw_trips")
+    write_table(trips.rejected_trips(raw), f"{run}/quarantine")
+    waits = trips.fare_waits(trips.clean_trips(raw))
+    return write_table(zones.borough_waits(waits, zone_index(spark, folder)), f"{run}/report")
+
+
 def zone_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips picked up in each zone, including zones with none."""
     clean = trips.clean_trips(read_table(spark, folder, "raw_trips"))

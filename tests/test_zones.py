@@ -1,9 +1,10 @@
 import json
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 
 import pytest
 
-from tallyflow.operators import zones as zone_ops
+from tallyflow.operators import trips as trip_ops, zones as zone_ops
 from tallyflow.plans import trips, zones
 from tests.brute_zones import load_zones, on_boundary, zone_of
 from tests.compare import duckdb_rows
@@ -110,3 +111,57 @@ def test_dropoffs_and_pickups_list_the_same_zones(spark, data_root):
     assert {r.zone_id: r.borough for r in dropoffs} == pickups
     tagged = zones._tagged(spark, folder)
     assert sum(r.n_dropoffs for r in dropoffs) == tagged.where("dropoff_zone_id is not null").count()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_fare_waits_match_brute_force(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    ref, _ = load_zones(_docs(folder))
+    _, clean = duckdb_rows(folder, trips.CLEAN_TRIPS_SQL)
+    fares = {(lic, pu, do, x, y) for lic, pu, do, _, _, x, y in clean if lic and do >= pu}
+    pickups = defaultdict(list)
+    for lic, pu, *_ in fares:
+        pickups[lic].append(pu)
+    for times in pickups.values():
+        times.sort()
+    waits, free = defaultdict(list), 0
+    for lic, _, do, x, y in fares:
+        later = bisect_right(pickups[lic], do)
+        if later < len(pickups[lic]) and (wait := pickups[lic][later] - do) <= 4 * 3_600_000:
+            free += on_boundary(ref, x, y)
+            if (zone := zone_of(ref, x, y)) is not None:
+                waits[ref[zone]["borough"]].append(wait)
+    got = {r.borough: (r.n_waits, r.mean_wait_ms) for r in zones.borough_fare_waits(spark, folder).collect()}
+    assert set(got) == set(waits) and sum(map(len, waits.values())) > 20
+    # Drop-offs exactly on a border may belong to either side.
+    assert sum(abs(got[b][0] - len(waits[b])) for b in waits) <= 2 * free
+    assert free or all(got[b][1] == pytest.approx(sum(waits[b]) / len(waits[b])) for b in waits)
+
+
+def test_next_fare_across_blocks_and_ties(spark):
+    hour = 3_600_000
+    # Licence, pickup and drop-off in hours; one driver's fares, and rows that count for nothing.
+    rows = [("a", 0, 3.5), ("a", 3.5, 3.9), ("a", 4.1, 5), ("a", 9, 9), ("a", 9, 9), ("a", 13.5, 14), ("a", 5.5, 5.2), ("", 5.1, 6)]
+    clean = spark.createDataFrame([(lic, int(p * hour), int(d * hour), 0.0, 0.0, float(i), 0.0) for i, (lic, p, d) in enumerate(rows)],
+                                  "license string, pickup_ts long, dropoff_ts long, pickup_lon double, pickup_lat double, dropoff_lon double, dropoff_lat double")
+    got = sorted((r.dropoff_lon, round(r.wait_ms / hour, 3)) for r in trip_ops.fare_waits(clean).collect())
+    assert got == [(0.0, 0.6), (1.0, 0.2), (2.0, 4.0)]
+
+
+def test_city_wide_zone_does_not_crowd_small_cells(spark, tmp_dir):
+    def box(i, x, y, size):
+        ring = [[x, y], [x + size, y], [x + size, y + size], [x, y + size], [x, y]]
+        return {"type": "Feature", "id": i, "properties": {"borough": f"b{i}"}, "geometry": {"type": "Polygon", "coordinates": [ring]}}
+
+    features = [box(10 * i + j, i * 0.01, j * 0.01, 0.01) for i in range(10) for j in range(10)] + [box(500, -50, -50, 100)]
+    docs = spark.createDataFrame([("a", json.dumps({"type": "FeatureCollection", "features": features}))], "file_name string, geojson string")
+    index = zone_ops.ZoneIndex(zone_ops.zones(zone_ops.features(docs)), f"{tmp_dir}/cells")
+    assert index.most_candidates <= 9 and len(index.grids) == 2
+    points = spark.createDataFrame([(0.015, 0.025), (-20.0, 3.0), (60.0, 0.0)], "x double, y double")
+    tagged = index.tag(points, "x", "y", "zone", "borough")
+    assert [(r.zone, r.borough) for r in tagged.orderBy("x").collect()] == [(500, "b500"), (12, "b12"), (None, None)]
+
+
+def test_tagging_decodes_no_zones(spark, data_root):
+    plan = zones.trips_unzoned(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+    assert "from_json" not in plan and "geojson" not in plan
