@@ -33,6 +33,8 @@ BAND_REGISTERS = 4
 MARGIN = 4
 #: Documents of a band whose registers are compared together with those of another block.
 BLOCK_DOCUMENTS = 512
+#: Shingles of the texts in such a block, on average; a block of long texts holds fewer of them.
+BLOCK_SHINGLES = 1_000_000
 #: Expected chance agreement of two registers, times 2 ** MANTISSA_BITS.
 CHANCE = 0.169919487159739
 
@@ -122,48 +124,84 @@ def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(select, f"a {id_type}, b {id_type}, band long, n long")
 
 
-def _between_components(banded: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that share a band, may be similar and lie in different components.
+def _joins_across(met: DataFrame, components: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join different components whose documents meet in a band.
 
-    Only bands with several components are looked at.  Their documents are packed into
-    blocks of bounded size and compared block by block, so that neither a task nor a table
-    holds all pairs of a band.
+    Only bands with several components are looked at.  Their documents are packed into blocks of
+    bounded size.  Comparing the registers of two blocks tells which documents need their texts; the
+    task that gets these confirms pairs on full sets, until the components concerned are joined.  So
+    no table holds pairs of a band, and there are fewer links than documents.
     """
-    placed = saved(banded.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")), "bands")
+    placed = saved(met.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "number", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "bands")
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES))
     mixed = (placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("most"),
-                                        F.count("*").alias("n")).where("main != most").drop("most"))
-    members = (placed.join(mixed, "band").join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_DOCUMENTS))))
+                                        n_blocks.alias("n_blocks")).where("main != most").drop("most"))
+    members = (placed.join(mixed, "band").join(sketches.select("doc_id", "registers"), "doc_id")
+               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks")))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("band", "block").agg(F.collect_list(F.struct(
-            "doc_id", "component", "n_shingles", "registers")).alias(name), F.first("n").alias("n")).drop("block")
+        return rows.groupBy("band", "number", F.col("block").alias(f"{name}_block")).agg(
+            F.collect_list(F.struct("doc_id", "component", "n_shingles", "registers")).alias(name))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near(one: np.ndarray, other: np.ndarray, n_one: np.ndarray, n_other: np.ndarray, number: int) -> np.ndarray:
+        # A pair that shares several bands is compared in the first of them.
+        shared = (one == other).reshape(len(one), -1, BAND_REGISTERS).all(axis=2)
+        return _similar(one, other, n_one, n_other) & (shared.argmax(axis=1) == number)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 a, b = (batch.column(name).slice(k, 1).flatten() for name in ("one", "other"))
-                ids_a, of_a, n_a, ids_b, of_b, n_b = (x.field(i).to_numpy(zero_copy_only=False) for x in (a, b) for i in range(3))
-                ra, rb = _matrix(a.field(3)), _matrix(b.field(3))
+                of_a, n_a, of_b, n_b = (x.field(i).to_numpy(zero_copy_only=False) for x in (a, b) for i in (1, 2))
+                ra, rb, number = _matrix(a.field(3)), _matrix(b.field(3)), batch.column("number")[k].as_py()
+                used_a, used_b = np.zeros(len(ra), dtype=bool), np.zeros(len(rb), dtype=bool)
                 for i in range(len(rb)):
-                    near = np.flatnonzero((of_a != of_b[i]) & _similar(ra, rb[i], n_a, n_b[i:i + 1]))
-                    if len(near):
-                        yield pa.RecordBatch.from_pydict({
-                            "a": a.field(0).take(pa.array(near)), "b": pa.array([ids_b[i]] * len(near), a.field(0).type),
-                            "band": batch.column("band").take(pa.array([k] * len(near))),
-                            "n": batch.column("n").take(pa.array([k] * len(near)))})
+                    found = (of_a != of_b[i]) & near(ra, rb[i], n_a, n_b[i:i + 1], number)
+                    used_a |= found
+                    used_b[i] = found.any()
+                for side, used in ((a, used_a), (b, used_b)):
+                    if used.any():
+                        rows, at = side.filter(pa.array(used)), pa.array([k] * int(used.sum()))
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(name).take(at) for name in place] + [rows.field(0), rows.field(1)],
+                            names=[*place, "doc_id", "component"])
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                docs, number = batch.column("docs").slice(k, 1).flatten(), batch.column("number")[k].as_py()
+                group, n = np.unique(docs.field(1).to_numpy(zero_copy_only=False), return_inverse=True)[1], docs.field(2).to_numpy()
+                codes, sets, links = _matrix(docs.field(3)), {}, []
+                for j in range(1, len(n)):
+                    for i in np.flatnonzero((group[:j] != group[j]) & near(codes[:j], codes[j], n[:j], n[j:j + 1], number)):
+                        if group[i] == group[j]:
+                            continue
+                        for doc in (i, j):
+                            if doc not in sets:
+                                sets[doc] = shingle_set(docs.field(4)[int(doc)].as_py())
+                        if same_enough(sets[i], sets[j]):
+                            links.append((i, j))
+                            group[group == group[i]] = group[j]
+                if links:
+                    a, b = (docs.field(0).take(pa.array(side)) for side in zip(*links))
+                    yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
 
     id_type = sketches.schema["doc_id"].dataType.simpleString()
-    strays = blocks(members.where("component != main"), "other")
-    return _once(blocks(members, "one").join(strays.drop("n"), "band").select("band", "n", "one", "other")
-                 .mapInArrow(compare, f"a {id_type}, b {id_type}, band long, n long"))
+    place = ["band", "number", "one_block", "other_block"]
+    needed = (blocks(members, "one").join(blocks(members.where("component != main"), "other"), ["band", "number"])
+              .mapInArrow(select, f"band long, number int, one_block long, other_block long, doc_id {id_type}, component {id_type}"))
+    return (needed.distinct().join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id").join(texts, "doc_id")
+            .groupBy(*place).agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "registers", "text")).alias("docs"))
+            .select("number", "docs").mapInArrow(confirm, f"a {id_type}, b {id_type}"))
 
 
-def _once(pairs: DataFrame) -> DataFrame:
-    """Each pair with one of the bands it shares, and the number of documents of that band."""
-    return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.min(F.struct("band", "n")).alias("band")).select("a", "b", "band.band", "band.n"))
+def same_enough(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sorted sets share enough of their union."""
+    few, many = sorted((one, other), key=len)
+    at = np.minimum(np.searchsorted(many, few), len(many) - 1)
+    both = np.count_nonzero(many[at] == few)
+    return 100 * both >= SIMILAR_PERCENT * (len(few) + len(many) - both)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -179,12 +217,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 used = set(asked.field(0).to_pylist()) | set(asked.field(1).to_pylist())
                 sets = {doc: shingle_set(text.as_py()) for docs in (one, other)
                         for doc, text in zip(docs.field(0).to_pylist(), docs.field(1)) if doc in used}
-                keep = []
-                for a, b in zip(asked.field(0).to_pylist(), asked.field(1).to_pylist()):
-                    x, y = sorted((sets[a], sets[b]), key=len)
-                    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                    both = np.count_nonzero(y[at] == x)
-                    keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
+                keep = [same_enough(sets[a], sets[b]) for a, b in zip(asked.field(0).to_pylist(), asked.field(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([asked.field(0), asked.field(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def block(doc: str) -> Column:
@@ -222,7 +255,7 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
     classes = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("first")), "classes")
     own = saved(filled.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
                 .dropDuplicates(["doc_id"]), "sketches")
-    banded = own.select("doc_id", F.explode(band_keys(F.col("registers"))).alias("band"))
+    banded = own.select("doc_id", "n_shingles", F.posexplode(band_keys(F.col("registers"))).alias("number", "band"))
     # Each member of a band is compared with the band's first document, never all with all.
     firsts = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     met = saved(banded.join(firsts, "band"), "bands")
@@ -241,9 +274,7 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
     links = saved(links.unionAll(_confirmed(_estimated(_apart(stars, components), own), texts)), "links")
     components = connected_components(links)
     # A link that no first document has shown joins two components that meet in a band.
-    across = saved(_between_components(met.select("band", "doc_id"), components, own)
-                   .join(stars, ["a", "b"], "left_anti"), "pairs")
-    more = saved(_confirmed(across, texts), "links")
+    more = saved(_joins_across(met.select("band", "number", "doc_id", "n_shingles"), components, own, texts), "links")
     if not more.isEmpty():
         components = connected_components(links.unionAll(more))
     of_set = (classes.join(components, F.col("first") == F.col("node"), "left")
