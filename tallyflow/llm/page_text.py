@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.common import read_corpus_table, whole_text
 
+# A tag ends at the next "<" at the latest, so that text with many of them is read in one go.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"""
-    r"""|<(?P<raw>script|style|template|noscript|textarea|iframe|svg|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    r"""|<(?P<raw>script|style|template|noscript|textarea|iframe|svg|title)\b(?:[^<>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^<>]*>""",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements whose text runs on in the surrounding block.
@@ -37,11 +38,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that end where the next block begins, closed or not.
 OPEN_ENDED = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
 NOT_CONTENT = {"nav", "footer", "aside", "form", "head", "button", "select", "menu", "dialog"}
-#: Words in a class, id or role that mark text around the article.
+#: Whole class names, ids and roles that mark text around the article.
 AROUND = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies", "consent",
           "notice", "popup", "modal", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs",
           "header", "masthead", "footer", "comment", "comments", "disqus", "share", "social", "related", "subscribe",
-          "newsletter", "login", "search", "complementary", "contentinfo"}
+          "newsletter", "login", "search", "complementary", "contentinfo", "side-bar", "site-header", "site-footer",
+          "page-footer", "main-menu", "nav-menu", "ad-slot", "ad-container", "ad-banner", "cookie-banner", "cookie-notice",
+          "cookie-consent", "comment-list", "comment-body", "comments-area", "comments-section", "social-share", "share-buttons",
+          "related-posts", "related-articles", "newsletter-signup"}
 ARTICLE = {"article", "main"}
 
 
@@ -55,6 +59,13 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[str] = []
     article, skipped, depth, at = 0, "", 0, 0
+    lower = page.lower() if "<" in page else ""
+    last_end: dict[str, int] = {}
+
+    def never_closed(tag: str) -> bool:
+        if tag not in last_end:
+            last_end[tag] = lower.rfind(f"</{tag}")
+        return last_end[tag] < at
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -76,11 +87,9 @@ def text_blocks(page: str) -> list[Block]:
             if depth <= 0 or (skipped in OPEN_ENDED and tag not in INLINE and tag != "br"):
                 skipped = ""
                 if tag in OPEN_ENDED or closes:
-                    if tag in ARTICLE and closes:
-                        article = max(0, article - 1)
                     continue
-            elif tag in ARTICLE and not closes and skipped in NOT_CONTENT:
-                skipped = ""  # an element around the article that was never closed
+            elif tag in ARTICLE and not closes and skipped in NOT_CONTENT and never_closed(skipped):
+                skipped = ""  # an unclosed element before the article, not one around a teaser or comment
             else:
                 continue
         if tag == "br":
@@ -88,16 +97,19 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag not in INLINE:
             end_block()
-        if tag in ARTICLE:
-            article = max(0, article + (-1 if closes else 1))
         if not closes and tag not in VOID:
-            names = {word for found in NAMES.findall(token["attributes"])
-                     for word in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in token["attributes"] else set()
+            names = ({name for found in NAMES.findall(token["attributes"]) for name in "".join(found).lower().split()}
+                     if "=" in token["attributes"] else set()) & AROUND
+            if article:
+                names.discard("header")
             outside_header = tag == "header" and not article
-            if tag in NOT_CONTENT or outside_header or (names & AROUND and tag not in ("html", "body", *ARTICLE)):
+            if tag in NOT_CONTENT or outside_header or (names and tag not in ("html", "body", "main")):
                 if tag in INLINE:
                     pieces.append(" ")
                 skipped, depth = tag, 1
+                continue
+        if tag in ARTICLE:
+            article = max(0, article + (-1 if closes else 1))
     if not skipped:
         pieces.append(page[at:])
     end_block()
