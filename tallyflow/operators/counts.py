@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import tokens
+from tallyflow.functions.text import explode_tokens, tokens
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
@@ -70,3 +70,19 @@ def latest_per_key(df: DataFrame, keys: list[str], order: Column | str,
     order = F.col(order) if isinstance(order, str) else order
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), order).alias("_latest")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each file from the others: file_name, rank, word, cnt, score.
+
+    ``score`` is the word's count times the logarithm of all files over the files that contain it,
+    rounded to six decimals; words in every file score nothing and are left out.
+    """
+    words = explode_tokens(lines, "line", "word", ["file_name"]).where(F.col("word") != "")
+    counts = words.groupBy("file_name", "word").agg(F.count("*").alias("cnt"))
+    files = lines.agg(F.count_distinct("file_name").alias("n_files"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_with")).crossJoin(F.broadcast(files)).where("n_with < n_files")
+    score = F.round(F.col("cnt") * F.log(F.col("n_files") / F.col("n_with")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k).select("file_name", "rank", "word", "cnt", "score"))

@@ -29,6 +29,13 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
+def keyed_messages(records: DataFrame) -> DataFrame:
+    """``key`` and ``message`` of records with a readable key; the greatest message of a key is its latest."""
+    message = F.struct("timestamp", "topic", "partition", "offset", F.col("value").isNull().alias("deleted"),
+                       utf8_text("value").alias("value"))
+    return records.select(utf8_text("key").alias("key"), message.alias("message")).where(F.col("key").isNotNull())
+
+
 def rejected(records: DataFrame) -> DataFrame:
     """Distinct messages whose value is null or not valid UTF-8, with ``reason``."""
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))

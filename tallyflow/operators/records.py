@@ -83,3 +83,23 @@ def pm_monthly(readings: DataFrame) -> DataFrame:
 def pm_by_season(readings: DataFrame) -> DataFrame:
     """Per season: non-null reading count and mean."""
     return readings.groupBy("season").agg(F.count("pm").alias("n_readings"), F.avg("pm").alias("pm_mean"))
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """Mean reading of every hour from the first to the last one: ``hour_start``, ``n_readings``, ``pm``.
+
+    Hours without readings lie on the straight line between their neighbours.  Readings are averaged
+    per hour first, so the one ordered pass sees a row per hour, however many stations report.
+    """
+    hour = F.unix_seconds(F.try_make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))) / 3600
+    usable = (F.col("pm") >= 0) & (F.col("pm") < float("inf")) & F.col("hour").between(0, 23)
+    known = (readings.where(usable).select(hour.cast("bigint").alias("at"), "pm").where(F.col("at").isNotNull())
+             .groupBy("at").agg(F.count("*").alias("n"), F.avg("pm").alias("mean")))
+    following = F.lead(F.struct("at", "mean")).over(Window.orderBy("at"))
+    steps = known.withColumn("next", following).withColumn("last", F.coalesce(F.col("next.at") - 1, "at"))
+    hours = steps.select("*", F.explode(F.sequence("at", "last")).alias("h"))
+    slope = (F.col("next.mean") - F.col("mean")) / (F.col("next.at") - F.col("at"))
+    here = F.col("h") == F.col("at")
+    return hours.select(F.timestamp_seconds(F.col("h") * 3600).alias("hour_start"),
+                        F.when(here, F.col("n")).otherwise(0).alias("n_readings"),
+                        F.when(here, F.col("mean")).otherwise(F.col("mean") + slope * (F.col("h") - F.col("at"))).alias("pm"))

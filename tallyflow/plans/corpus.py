@@ -109,6 +109,25 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_top_k(words, "word", TOP_K)
 
 
+FILE_KEYWORDS_SQL = f"""
+WITH words AS (
+    SELECT file_name, word, count(*)::BIGINT AS cnt
+    FROM (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM corpus_lines) WHERE word <> '' GROUP BY ALL),
+scored AS (
+    SELECT *, round(cnt * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / count(*) OVER (PARTITION BY word)), 6) AS score,
+           count(*) OVER (PARTITION BY word) AS n_with FROM words),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank
+    FROM scored WHERE n_with < (SELECT count(DISTINCT file_name) FROM corpus_lines))
+SELECT file_name, rank::INTEGER AS rank, word, cnt, score FROM ranked WHERE rank <= {TOP_K}
+"""
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each file from the others."""
+    return counts.file_keywords(_lines(spark, folder), TOP_K)
+
+
 # Incremental merge ----------------------------------------------------------------
 
 

@@ -20,7 +20,7 @@ from tallyflow.sources.schemas import KAFKA_RECORDS
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming import words
 from tallyflow.streaming.ingest import MessageIngest
-from tallyflow.streaming.pipelines import LastSnapshot, LatestPerKey, MergedBatches, SummedPerKey, View
+from tallyflow.streaming.pipelines import LastSnapshot, LatestPerKey, LiveJob, MergedBatches, SummedPerKey, View
 from tallyflow.streaming.sources import file_stream
 
 LATE_US = 10_000_000
@@ -53,6 +53,14 @@ SELECT topic, partition, "offset", timestamp, behind_us::BIGINT AS behind_us
 FROM ({_MESSAGES}) WHERE behind_us > {LATE_US}
 """
 
+LATEST_BY_KEY_SQL = """
+SELECT key, try(decode(value)) AS value, timestamp, topic, partition, "offset" FROM (
+    SELECT try(decode(key)) AS key, value, timestamp, topic, partition, "offset",
+           row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, topic DESC, partition DESC, "offset" DESC) AS place
+    FROM kafka_records WHERE try(decode(key)) IS NOT NULL)
+WHERE place = 1 AND value IS NOT NULL
+"""
+
 BATCH_WORD_COUNTS_SQL = q.interval_counts_sql(_EVENTS_ALL)
 RUNNING_WORD_COUNTS_SQL = q.running_counts_sql(_EVENTS_ALL)
 TOP_WORDS_SQL = q.top_words_sql(_EVENTS_ALL, TOP_K)
@@ -93,6 +101,27 @@ def kafka_records_rejected(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(bad, new_run_dir(spark, "kafka_records_rejected"))
 
 
+def latest_by_key(records: DataFrame, run_dir: str, trigger: dict | None = None) -> DataFrame | LiveJob:
+    """Keep a table of each key's latest message; a message without value deletes its key.
+
+    Batches may arrive in any order: deleted keys stay in the stored table, unseen, so that an older
+    message cannot bring them back.
+    """
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.max("message").alias("message"))
+
+    job = MergedBatches(run_dir, lambda df: latest(messages.keyed_messages(df)), latest,
+                        lambda rows: rows.where("not message.deleted").select(
+                            "key", "message.value", "message.timestamp", "message.topic", "message.partition", "message.offset"))
+    return job.run(records, trigger)
+
+
+def kafka_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest message of every key that has not been deleted."""
+    records = record_stream(spark, table_path(folder, "kafka_records"))
+    return latest_by_key(records, new_run_dir(spark, "kafka_latest_by_key"))
+
+
 def kafka_late_records(spark: SparkSession, folder: str) -> DataFrame:
     """Messages more than ten seconds behind their partition's event time."""
     return messages.late_records(read_table(spark, folder, "kafka_records"), LATE_US)

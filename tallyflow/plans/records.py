@@ -54,6 +54,18 @@ SELECT season, count(pm)::BIGINT AS n_readings, avg(pm) AS pm_mean FROM pm_readi
 """
 
 
+PM_HOURLY_SQL = """
+WITH known AS (
+    SELECT try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS t, count(*) AS n, avg(pm) AS mean
+    FROM pm_readings WHERE pm >= 0 AND isfinite(pm) AND hour BETWEEN 0 AND 23 GROUP BY 1),
+hours AS (SELECT unnest(range(min(t), max(t) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h FROM known WHERE t IS NOT NULL),
+placed AS (
+    SELECT h, (SELECT max(t) FROM known WHERE t <= h) AS a, (SELECT min(t) FROM known WHERE t >= h) AS b FROM hours)
+SELECT h AS hour_start, if(a = h, x.n, 0)::BIGINT AS n_readings,
+       if(a = h, x.mean, x.mean + (y.mean - x.mean) * epoch(h - a) / nullif(epoch(b - a), 0)) AS pm
+FROM placed JOIN known x ON x.t = a JOIN known y ON y.t = b
+"""
+
 def student_records_load(spark: SparkSession, folder: str) -> DataFrame:
     """Students bound to (name, age, gpa) and published as view ``students``."""
     return records.publish(read_table(spark, folder, "students"), schemas.STUDENTS, STUDENT_VIEW)
@@ -104,3 +116,8 @@ def approx_pm_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of readings per season."""
     return sketches.approx_quantiles(read_table(spark, folder, "pm_readings"), "pm",
                                      {"pm_p50": 0.5, "pm_p90": 0.9}, by=["season"])
+
+
+def pm_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine-dust concentration of every hour, gaps filled on a straight line."""
+    return records.hourly_series(read_table(spark, folder, "pm_readings"))

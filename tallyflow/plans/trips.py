@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from tallyflow.operators import counts, sketches, trips
+from tallyflow.operators import counts, forecast, sketches, trips
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.batches import BatchTable
 from tallyflow.sinks.tables import write_table
@@ -259,3 +259,15 @@ def stream_trip_cleansing(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips appended as raw trip files arrive; rejected rows go to a quarantine."""
     job = TripCleansing(new_run_dir(spark, "stream_trip_cleansing"))
     return job.run(trip_stream(spark, table_path(folder, "raw_trips")))
+
+
+FORECAST_FROM_MS = 1_380_585_600_000  # 1 October 2013, UTC
+
+
+def metered_trip_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn durations from earlier trips, save the model, and forecast every trip since October."""
+    usable = forecast.timed_trips(read_table(spark, folder, "metered_trips"))
+    model = forecast.learn_durations(usable.where(F.col("pickup_ts") < FORECAST_FROM_MS))
+    if model is not None:
+        model.write().save(f"{new_run_dir(spark, 'metered_trip_forecast')}/model")
+    return forecast.forecast_durations(model, usable.where(F.col("pickup_ts") >= FORECAST_FROM_MS))

@@ -45,6 +45,11 @@ PM_READINGS = _struct(
     ("id", L), ("year", I), ("month", I), ("day", I), ("hour", I), ("season", I), ("pm", D)
 )
 
+METERED_TRIPS = _struct(
+    ("trip_id", L), ("hack_license", S), ("pickup_datetime", S), ("dropoff_datetime", S), ("pickup_longitude", S),
+    ("pickup_latitude", S), ("dropoff_longitude", S), ("dropoff_latitude", S),
+)
+
 # Typed trip records
 TRIPS = _struct(
     ("license", S), ("pickup_ts", L), ("dropoff_ts", L), ("pickup_lon", D), ("pickup_lat", D),
@@ -77,6 +82,7 @@ TABLES: dict[str, T.StructType] = {
     "raw_trips": RAW_TRIPS,
     "zone_geojson": ZONE_GEOJSON,
     "zoned_trips": ZONED_TRIPS,
+    "metered_trips": METERED_TRIPS,
     "students": STUDENTS,
     "people": PEOPLE,
     "cities": CITIES,
