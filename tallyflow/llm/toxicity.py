@@ -31,8 +31,8 @@ NGRAMS = (3, 4, 5)
 BUCKETS = 2 ** 20
 DIMENSIONS = 8
 #: Standard errors by which a subword's frequencies must differ between the classes.
-LEAST_DIFFERENCE = 5.0
-ROUNDS = 300
+LEAST_DIFFERENCE = 3.5
+ROUNDS = 150
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -80,7 +80,8 @@ def train_model(texts: list[str], toxic: list[int], rounds: int = ROUNDS) -> Sub
     buckets = np.flatnonzero((np.abs(share[1] - share[0]) / error > LEAST_DIFFERENCE) & (seen.sum(axis=0) >= 5))
     random = np.random.default_rng(7)
     vectors = random.normal(0, 0.1, (len(buckets), DIMENSIONS))
-    weights, bias = random.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
+    # Before anything is learnt, and for texts without known subwords, the rarer class is less likely.
+    weights, bias = random.normal(0, 0.1, (DIMENSIONS, 2)), np.log([np.sum(y == 0) + 1.5, np.sum(y == 1) + 0.5])
     if not len(texts) or not len(buckets):
         return SubwordModel(buckets, vectors, weights, bias)
     inside = [np.searchsorted(buckets, np.intersect1d(b, buckets, assume_unique=True)) for b in bags]
