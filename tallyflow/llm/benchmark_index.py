@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import (
-    ALPHANUMERIC, NOT_ALPHANUMERIC, ascii_lower, read_corpus_table, text_key, whole_text,
+    ALPHANUMERIC, NOT_ALPHANUMERIC, ascii_lower, free_name, read_corpus_table, text_key, whole_text,
 )
 
 PHRASE_WORDS = 10
@@ -143,10 +143,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
 
     Rows with null or empty texts stay; repeated rows stay or go together.
     """
+    hit_id, hit_key = free_name(docs, "hit_id"), free_name(docs, "hit_key")
     hits = (find_phrases(docs, benchmark, id_column, text_column).where("exact")
-            .select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct())
-    return docs.join(hits, docs[id_column].eqNullSafe(F.col("hit_id"))
-                     & (text_key(docs[text_column]) == F.col("hit_key")), "left_anti")
+            .select(F.col("doc_id").alias(hit_id), F.col("text_key").alias(hit_key)).distinct())
+    return docs.join(hits, docs[id_column].eqNullSafe(F.col(hit_id))
+                     & (text_key(docs[text_column]) == F.col(hit_key)), "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

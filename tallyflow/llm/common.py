@@ -50,6 +50,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_key(text: Column) -> Column:
     """A 64-bit key of the text, which tells apart rows that share an id."""
     return F.xxhash64(whole_text(text))

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.common import read_corpus_table, saved, whole_text
+from tallyflow.llm.common import free_name, read_corpus_table, saved, whole_text
 from tallyflow.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_words, mix, text_blocks
 
 PASSAGE_WORDS = 50
@@ -285,25 +285,26 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     document of which no word is left is dropped.  Rows without repeated passages, null and
     short texts stay as they are.
     """
-    spans = (repeated_passages(docs, id_column, text_column).groupBy(F.col("doc_id").alias("cut_id"))
-             .agg(F.array_sort(F.collect_set(F.struct("start_byte", "end_byte"))).alias("cuts")))
+    cut_id, cuts = free_name(docs, "cut_id"), free_name(docs, "cuts")
+    spans = (repeated_passages(docs, id_column, text_column).groupBy(F.col("doc_id").alias(cut_id))
+             .agg(F.array_sort(F.collect_set(F.struct("start_byte", "end_byte"))).alias(cuts)))
     data = F.col(text_column).cast("binary")
     size = F.octet_length(text_column).cast("long")
     kept = F.aggregate(
-        F.concat("cuts", F.array(F.struct(size.alias("start_byte"), size.alias("end_byte")))),
+        F.concat(cuts, F.array(F.struct(size.alias("start_byte"), size.alias("end_byte")))),
         F.struct(F.lit(0).cast("long").alias("reach"), F.lit(b"").alias("kept")),
         lambda seen, cut: F.struct(
             F.greatest(seen["reach"], cut["end_byte"]).alias("reach"),
             F.concat(seen["kept"], F.substring(data, (seen["reach"] + 1).cast("int"), F.greatest(
                 cut["start_byte"] - seen["reach"], F.lit(0)).cast("int"))).alias("kept")),
         lambda seen: seen["kept"])
-    cut = (docs.join(spans, docs[id_column] == F.col("cut_id"), "left")
-           .withColumn(text_column, F.when(F.col("cuts").isNull(), F.col(text_column)).otherwise(F.decode(kept, "UTF-8"))))
+    cut = (docs.join(spans, docs[id_column] == F.col(cut_id), "left")
+           .withColumn(text_column, F.when(F.col(cuts).isNull(), F.col(text_column)).otherwise(F.decode(kept, "UTF-8"))))
     if "n_chars" in docs.columns:
         of_type = docs.schema["n_chars"].dataType
-        cut = cut.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars")).otherwise(
+        cut = cut.withColumn("n_chars", F.when(F.col(cuts).isNull(), F.col("n_chars")).otherwise(
             F.length(text_column).cast(of_type)))
-    return cut.where(F.col("cuts").isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    return cut.where(F.col(cuts).isNull() | F.col(text_column).rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
