@@ -65,6 +65,9 @@ class MessageIngest:
         step = written.groupBy(*PARTITION).agg(F.max(F.unix_micros("timestamp")).alias("prior_max_us"))
         # The marks are written last: they say that the batch is complete.
         self.marks.write(marks.unionByName(step).groupBy(*PARTITION).agg(F.max("prior_max_us").alias("prior_max_us")), batch_id)
+        if prev is not None:
+            self.offsets.forget(spark, prev)
+            self.marks.forget(spark, prev)
 
     def start(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return start(records, self._handle, self.checkpoint, "append", trigger)

@@ -64,15 +64,6 @@ def window_words(events: DataFrame, size: str = "10 seconds") -> DataFrame:
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word").distinct())
 
 
-def sessions(events: DataFrame, gap: str = "10 seconds", watermark: str | None = "10 seconds") -> DataFrame:
-    """Activity sessions per word: word, session_start, session_end (last + gap), cnt."""
-    if watermark:
-        events = events.withWatermark("ts", watermark)
-    return (events.groupBy(F.session_window("ts", gap).alias("s"), "word")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .select("word", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt"))
-
-
 def approx_distinct_per_window(events: DataFrame, size: str = "10 seconds", rsd: float = 0.01,
                                watermark: str | None = "10 seconds") -> DataFrame:
     """HyperLogLog estimate of distinct words per tumbling window: window_start, n_words_est."""
