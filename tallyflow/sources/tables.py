@@ -41,7 +41,7 @@ def records_to_table(spark: SparkSession, records: Iterable[tuple | dict],
 def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind a table to a record schema by column name and type.
 
-    Columns are reordered and up-cast to the schema; a missing column or a
-    lossy cast is an analysis error.
+    Columns are reordered and up-cast to the schema, and missing ones are null;
+    a lossy cast is an analysis error.
     """
     return df.to(schema)
