@@ -1,11 +1,12 @@
 """Passages that repeat across documents, found with compact windows.
 
 Four hash functions order the five-word shingles of a text.  For each of them a Cartesian
-tree groups all stretches of at least 46 shingles (50 words) that have the same smallest
-shingle: one compact window stands for all of them.  Two texts that share a passage have
-a window with the same smallest shingle.  Many texts share such a shingle by a common phrase
-alone, so the shingles around it are compared among all texts that hold it.  Comparing the
-texts found this way gives the exact extent of each repeated passage.
+tree groups all stretches of 46 shingles (50 words) that have the same smallest shingle: one
+compact window stands for all of them.  Two texts that share a passage have windows with the
+same smallest shingle.  A common phrase gives many texts such a window, so the windows of two
+functions that overlap, and the whole stretches whose four smallest shingles are all shared,
+are keys as well.  Every text is compared with the first holder of each of its keys, which
+gives the exact extent of each repeated passage; no two holders of a key are paired otherwise.
 """
 
 from __future__ import annotations
@@ -14,22 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import free_name, read_corpus_table, saved, whole_text
-from tallyflow.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_words, mix, text_blocks
+from tallyflow.llm.shingles import SHINGLE_WORDS, Words, hash_shingles, hash_stretches, hash_words, mix, text_blocks
 
 PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
 HASH_FUNCTIONS = 4
 SIMILARITY = 0.75
-#: Shingles around the smallest one of a window; a passage of 46 with it lies among them.
-SURROUNDINGS = 2 * PASSAGE_SHINGLES - 1
-#: Surroundings compared in one task come from two groups of about this size.
-CELL_ROWS = 2000
+#: Of this many whole stretches in a row, one is a key: passages of 53 words or more always have one.
+STRETCH_STEP = 4
 #: Slots of the filter for smallest shingles that several texts hold: 16 MB for any corpus.
 FILTER_BITS = 2 ** 27
 #: Texts compared in one block, with the texts they may repeat.
@@ -39,7 +37,7 @@ PIECE_SHINGLES = 2 ** 20
 
 
 def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Positions of the smallest value of every compact window in the ranges ``first:last``.
+    """Compact windows in the ranges ``first:last``: place of the smallest value, begin and end.
 
     The smallest value of a range is the root of its Cartesian tree; the ranges left and
     right of it are its subtrees, followed while they are long enough for a passage.
@@ -53,7 +51,7 @@ def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
         long_enough = last - first >= PASSAGE_SHINGLES
         first, last = first[long_enough], last[long_enough]
         if not len(first):
-            return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
+            return np.concatenate(found, axis=1) if found else np.zeros((3, 0), dtype=np.int64)
         level = np.frexp((last - first).astype(np.float64))[1] - 1
         while len(smallest) <= level.max():
             half = 2 ** (len(smallest) - 1)
@@ -63,147 +61,103 @@ def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
             at = level == k
             least = np.minimum(smallest[k][first[at]], smallest[k][last[at] - 2 ** int(k)])
             root[at] = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        found.append(root)
+        found.append(np.stack([root, first, last]))
         first, last = np.concatenate([first, root + 1]), np.concatenate([root, last])
 
 
-def surroundings(shingles: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """16-bit hashes of the shingles around each place ``at``, 0 outside of ``begin:end``."""
-    places = at[:, None] + np.arange(1 - PASSAGE_SHINGLES, PASSAGE_SHINGLES)
-    inside = (places >= begin[:, None]) & (places < end[:, None])
-    short = np.maximum(shingles >> np.uint64(48), np.uint64(1)).astype(np.uint16)
-    return np.where(inside, short[np.clip(places, 0, len(short) - 1)], np.uint16(0))
+def smallest_at_starts(values: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The smallest value of the passage that begins at each place, 0 where no window covers it."""
+    root, first, last = windows
+    begin = np.maximum(first, root - PASSAGE_SHINGLES + 1)
+    sizes = np.minimum(root, last - PASSAGE_SHINGLES) + 1 - begin
+    smallest = np.zeros(len(values), dtype=np.uint64)
+    places = np.arange(sizes.sum()) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
+    smallest[places] = np.repeat(values[root], sizes)
+    return smallest
+
+
+def joint_keys(smallest: list[np.ndarray], stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and keys of windows, of overlapping windows of two functions, and of whole stretches.
+
+    ``smallest`` holds the smallest value at each start for every function, ``stretches`` a
+    hash of the whole stretch there.
+    """
+    fresh = [np.append(True, values[1:] != values[:-1]) for values in smallest]
+    places, keys = [], []
+    for i, values in enumerate(smallest):
+        at = np.flatnonzero(fresh[i] & (values > 0))
+        places.append(at)
+        keys.append(values[at])
+        for j in range(i):
+            at = np.flatnonzero((fresh[i] | fresh[j]) & (values > 0) & (smallest[j] > 0))
+            places.append(at)
+            keys.append(mix(values[at] + mix(smallest[j][at])))
+    none = np.uint64(2 ** 64 - 1)
+    known = np.where(np.all([values > 0 for values in smallest], axis=0), stretches, none)
+    # The smallest of any few stretches in a row is chosen alike in every text that holds them.
+    padded = np.pad(known, STRETCH_STEP - 1, constant_values=none)
+    least = np.lib.stride_tricks.sliding_window_view(padded, STRETCH_STEP).min(axis=1)
+    chosen = np.lib.stride_tricks.sliding_window_view(least, STRETCH_STEP).max(axis=1) == known
+    at = np.flatnonzero(chosen & (known < none))
+    return np.concatenate([*places, at]), np.concatenate([*keys, known[at]])
 
 
 def compact_windows(docs: DataFrame, held: Broadcast | None = None) -> DataFrame:
     """``doc_id`` and ``key`` (hash function and smallest shingle) of every compact window.
 
-    With ``held``, a filter of keys, only windows that pass it are returned, with the
-    shingles ``around`` the smallest one.
+    With ``held``, a filter of keys, only windows that pass it count, and the keys of
+    overlapping windows and whole stretches are returned with theirs.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, _, data, offsets in text_blocks(batch.column(1)):
                 words = hash_words(data, offsets)
                 shingles, counts = hash_shingles(words)
-                first, last, owner = [], [], []
+                first, last = [], []
                 for i in np.flatnonzero(counts >= PASSAGE_SHINGLES).tolist():
                     begin, end = int(words.first[i]), int(words.first[i] + counts[i])
                     # Pieces of a very long text overlap, so that no passage is cut in all of them.
                     for at in range(begin, max(begin + 1, end - PASSAGE_SHINGLES + 1), PIECE_SHINGLES):
                         first.append(at)
                         last.append(min(end, at + PIECE_SHINGLES + PASSAGE_SHINGLES))
-                        owner.append(i)
                 if not first:
                     continue
-                keys, owners, around = [], [], []
+                places, keys, smallest = [], [], []
                 for k in range(HASH_FUNCTIONS):
                     values = mix(shingles ^ mix(np.array([k + 1], dtype=np.uint64)))
-                    at = window_minima(values, np.array(first), np.array(last))
-                    if held is not None:
-                        slot = (values[at] % np.uint64(FILTER_BITS)).astype(np.int64)
-                        at = at[(held.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0]
-                    keys.append(values[at])
-                    owners.append(np.searchsorted(words.first, at, side="right") - 1)
-                    if held is not None:
-                        begin = words.first[owners[-1]]
-                        around.append(surroundings(shingles, at, begin, begin + counts[owners[-1]]))
-                columns = {"doc_id": batch.column(0).take(pa.array(np.concatenate(owners) + start)),
-                           "key": np.concatenate(keys).astype(np.int64)}
-                if held is not None:
-                    data = pa.py_buffer(np.concatenate(around).tobytes())
-                    sizes = np.arange(len(columns["key"]) + 1, dtype=np.int32) * (2 * SURROUNDINGS)
-                    columns["around"] = pa.Array.from_buffers(pa.binary(), len(columns["key"]), [None, pa.py_buffer(sizes), data])
-                yield pa.RecordBatch.from_pydict(columns)
+                    found = window_minima(values, np.array(first), np.array(last))
+                    if held is None:
+                        places.append(found[0])
+                        keys.append(values[found[0]])
+                        continue
+                    slot = (values[found[0]] % np.uint64(FILTER_BITS)).astype(np.int64)
+                    passed = (held.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+                    smallest.append(smallest_at_starts(values, found[:, passed]))
+                if held is None:
+                    at, key = np.concatenate(places), np.concatenate(keys)
+                else:
+                    at, key = joint_keys(smallest, hash_stretches(shingles, PASSAGE_SHINGLES))
+                owner = np.searchsorted(words.first, at, side="right") - 1 + start
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).take(pa.array(owner)), "key": key.astype(np.int64)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(windows, f"doc_id {id_type}, key long" + (", around binary" if held is not None else ""))
-
-
-def hold_a_passage(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether a passage of ``own`` surroundings is similar to the ``other`` ones, row by row."""
-    # Turned around, each comparison runs over all rows at once.
-    places, others = np.ascontiguousarray(own.T), np.ascontiguousarray(other.T)
-    shared = np.zeros(places.shape, dtype=bool)
-    for k in range(SURROUNDINGS):
-        shared |= places == others[k]
-    shared = np.ascontiguousarray((shared & (places > 0)).T)
-    # A stretch is similar enough if this sum does not fall from its first to its last shingle.
-    sums = np.zeros((len(own), SURROUNDINGS + 1))
-    np.cumsum(shared - 2 * SIMILARITY / (1 + SIMILARITY), axis=1, out=sums[:, 1:])
-    least = np.minimum.accumulate(np.where(shared, sums[:, :-1], np.inf), axis=1)[:, :PASSAGE_SHINGLES]
-    return (shared[:, PASSAGE_SHINGLES - 1:] & (sums[:, PASSAGE_SHINGLES:] >= least - 1e-9)).any(axis=1)
-
-
-def first_holders(around: np.ndarray, begin: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows with a passage that an earlier row of their group holds too, and the first such row.
-
-    ``begin`` is the first row of each row's group, ``doc`` tells documents apart.
-    """
-    # Bits of the shingles rule out most pairs: a similar passage leaves few of them unshared.
-    bits = np.zeros((len(around), 512), dtype=bool)
-    bits[np.arange(len(around))[:, None], around & 511] = True
-    bits = np.packbits(bits, axis=1).view(np.uint64)
-    length = np.count_nonzero(around, axis=1)
-    needed = int(2 * SIMILARITY / (1 + SIMILARITY) * PASSAGE_SHINGLES)
-    least = np.bitwise_count(bits).sum(axis=1, dtype=np.int64) - (length - needed) - 1
-    place = np.arange(len(around)) - begin
-    open_rows, rows, sources = np.flatnonzero(length >= PASSAGE_SHINGLES), [], []
-    for k in range(int(place.max(initial=0))):
-        open_rows = open_rows[place[open_rows] > k]
-        source = begin[open_rows] + k
-        alike = np.bitwise_count(bits[open_rows] & bits[source]).sum(axis=1, dtype=np.int64) >= least[open_rows]
-        maybe = np.flatnonzero(alike & (doc[open_rows] != doc[source]))
-        if len(maybe):
-            maybe = maybe[hold_a_passage(around[open_rows[maybe]], around[source[maybe]])]
-            rows.append(open_rows[maybe])
-            sources.append(source[maybe])
-            open_rows = np.delete(open_rows, maybe)
-    none = [np.zeros(0, dtype=np.int64)]
-    return np.concatenate(rows or none), np.concatenate(sources or none)
+    return docs.mapInArrow(windows, f"doc_id {id_type}, key long")
 
 
 def passage_pairs(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and ``source_id`` for every window with a passage that an earlier document holds.
-
-    All holders of a smallest shingle are compared.  Those of a frequent one are dealt to
-    groups, and each two groups are compared in a task of their own.
-    """
-    shared = saved(compact_windows(texts).groupBy("key").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        .where("first < last").select("key", "n"), "keys")
+    """``doc_id``, ``source_id`` and ``count``: keys of each document that ``source_id`` is the first to hold."""
+    shared = (compact_windows(texts).groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last"))
     slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
     held = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for part, bitmap in (shared.groupBy(F.shiftright(slot, 15).alias("part"))
-                         .agg(F.bitmap_construct_agg(slot.bitwiseAND(2 ** 15 - 1))).toLocalIterator()):
+                         .agg(F.bitmap_construct_agg(slot.bitwiseAND(2 ** 15 - 1))).collect()):
         held[part * 4096:(part + 1) * 4096] = np.frombuffer(bitmap, dtype=np.uint8)
-    windows = compact_windows(texts, texts.sparkSession.sparkContext.broadcast(held))
-    # There are few frequent shingles: each has more than CELL_ROWS windows.
-    groups = F.broadcast(shared.where(F.col("n") > CELL_ROWS).select("key", F.ceil(F.col("n") / CELL_ROWS).alias("groups")))
-    group = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
-    other = F.explode(F.when(F.col("groups").isNull(), F.array(F.lit(0).cast("long")))
-                      .otherwise(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)))
-    cells = (windows.join(groups, "key", "left").withColumn("group", F.coalesce(group, F.lit(0))).withColumn("other", other)
-             .groupBy("key", F.least("group", "other").alias("a"), F.greatest("group", "other").alias("b"))
-             .agg(F.array_sort(F.collect_set(F.struct("doc_id", "around"))).alias("holders"))
-             .where(F.size("holders") > 1).select("holders"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch.column(0)).to_numpy()
-            ends, first = np.cumsum(sizes), 0
-            while first < len(sizes):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + 10 * CELL_ROWS)))
-                holders = batch.column(0).slice(first, last - first).flatten()
-                ids = holders.field(0)
-                around = np.frombuffer(b"".join(holders.field(1).to_pylist()), dtype=np.uint16).reshape(-1, SURROUNDINGS)
-                begin = np.repeat(np.cumsum(sizes[first:last]) - sizes[first:last], sizes[first:last])
-                rows, sources = first_holders(around, begin, ids.dictionary_encode().indices.to_numpy())
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), ids.take(pa.array(sources))], ["doc_id", "source_id"])
-                first = last
-
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return cells.mapInArrow(search, f"doc_id {id_type}, source_id {id_type}")
+    windows = saved(compact_windows(texts, texts.sparkSession.sparkContext.broadcast(held)), "windows")
+    # Stored, so that the join below has a shuffle of its own on either side and can split frequent keys.
+    holders = saved(windows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+                    .where("source_id < last").select("key", "source_id"), "holders")
+    return windows.join(holders, "key").where("source_id < doc_id").groupBy("doc_id", "source_id").count()
 
 
 def similar_stretches(shared: np.ndarray) -> list[tuple[int, int]]:
@@ -233,7 +187,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text")))
     # One shared window is enough: an edited passage may have no other.
-    pairs = saved(passage_pairs(texts).groupBy("doc_id", "source_id").count(), "pairs")
+    pairs = saved(passage_pairs(texts), "pairs")
     # Documents with the same main source are compared together: each text is sent once, and
     # sources once for each block.
     # Sources with as many windows are told apart by id: blocks are sized and filled in separate steps.

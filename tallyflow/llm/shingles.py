@@ -91,6 +91,17 @@ def hash_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.where(counts > 0, np.maximum(counts - (SHINGLE_WORDS - 1), 1), 0)
 
 
+def hash_stretches(shingles: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` shingles from each place on, 0 where fewer are left."""
+    n = len(shingles)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(shingles * _power(_BASE, n), out=sums[1:])
+    stretches = np.zeros(n, dtype=np.uint64)
+    if n >= size:
+        stretches[:n - size + 1] = mix((sums[size:] - sums[:n - size + 1]) * _power(_INVERSE, n)[:n - size + 1])
+    return stretches
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column without nulls into blocks: first and last row, bytes, offsets."""
     texts = texts.cast(pa.large_string())

@@ -139,10 +139,8 @@ def test_passages_from_equally_good_sources(spark):
         seen |= {a, b}
 
 
-@pytest.mark.parametrize("cell_rows", [2000, 3])
-def test_passages_whose_parts_stand_in_earlier_texts(spark, monkeypatch, cell_rows):
+def test_passages_whose_parts_stand_in_earlier_texts(spark):
     # Earlier texts hold parts of a passage that are too short to count; two later texts hold all of it.
-    monkeypatch.setattr(passages, "CELL_ROWS", cell_rows)
     texts, expected = [], set()
     for k in range(20):
         words = prose(3000 + k, 60).split()
