@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from tallyflow.operators import counts, forecast, sketches, trips
+from tallyflow.operators import counts, forecast, heat_map, sketches, trips
 from tallyflow.session import new_run_dir, table_path
 from tallyflow.sinks.batches import BatchTable
 from tallyflow.sinks.tables import write_table
@@ -180,6 +180,11 @@ def trips_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trips.hourly_counts(clean(spark, folder))
 
 
+def pickup_heat_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups and hot-spot score of each place and day of 2013."""
+    return heat_map.hot_spots(clean(spark, folder))
+
+
 def driver_gap_between_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Per trip of a licence, the time since the licence's previous drop-off."""
     return trips.gaps_between_fares(clean(spark, folder))
