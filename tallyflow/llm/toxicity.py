@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -36,20 +36,24 @@ ROUNDS = 150
 WORD = re.compile(r"[^\W_]+")
 
 
-@lru_cache(maxsize=200_000)
-def subwords(word: str) -> tuple[int, ...]:
+#: Words whose subwords are remembered.
+KNOWN_WORDS = 200_000
+
+
+def subwords(word: str) -> set[int]:
     """Buckets of a word and of its character n-grams, with marks for its ends."""
-    marked = f"<{word}>"
-    grams = {marked, *(marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1))}
-    return tuple(zlib.crc32(gram.encode()) % BUCKETS for gram in grams)
+    marked = f"<{word}>".encode()
+    # Where characters begin, so that n-grams are cut from the bytes.
+    at = range(len(marked)) if word.isascii() else [i for i, byte in enumerate(marked) if byte & 0xC0 != 0x80]
+    at = [*at, len(marked)]
+    grams = [marked[i:j] for n in NGRAMS for i, j in zip(at, at[n:])]
+    return {crc % BUCKETS for crc in map(zlib.crc32, [marked, *grams])}
 
 
-def text_bag(text: str) -> np.ndarray:
-    """Sorted distinct subword buckets of a text."""
-    found: set[int] = set()
-    for word in set(WORD.findall(text.lower())):
-        found.update(subwords(word))
-    return np.array(sorted(found), dtype=np.int32)
+def text_bags(texts: list[str]) -> list[np.ndarray]:
+    """Sorted distinct subword buckets of each text."""
+    known = lru_cache(maxsize=KNOWN_WORDS)(subwords)
+    return [np.array(sorted(set().union(*map(known, set(WORD.findall(text.lower()))))), dtype=np.int32) for text in texts]
 
 
 class SubwordModel(NamedTuple):
@@ -58,20 +62,33 @@ class SubwordModel(NamedTuple):
     weights: np.ndarray   # dimensions x 2 classes
     bias: np.ndarray
 
+    def scorer(self) -> Callable[[str], float]:
+        """A function that gives the probability of the toxic class for a text.
+
+        Of the subwords of a word it remembers only those that the model knows, few or none.
+        """
+        rows = {bucket: row for row, bucket in enumerate(self.buckets.tolist())}
+        inside = frozenset(rows)
+        known = lru_cache(maxsize=KNOWN_WORDS)(lambda word: inside.intersection(subwords(word)))
+
+        def score(text: str) -> float:
+            bag = set().union(*map(known, set(WORD.findall(text.lower()))))
+            at = sorted(rows[bucket] for bucket in bag)
+            mean = self.vectors[at].mean(axis=0) if at else np.zeros(self.vectors.shape[1])
+            logits = mean @ self.weights + self.bias
+            return float(1 / (1 + np.exp(np.clip(logits[0] - logits[1], -50, 50))))
+
+        return score
+
     def score(self, text: str) -> float:
         """Probability of the toxic class."""
-        bag = text_bag(text)
-        at = np.minimum(np.searchsorted(self.buckets, bag), max(len(self.buckets) - 1, 0))
-        at = at[self.buckets[at] == bag] if len(self.buckets) else at[:0]
-        mean = self.vectors[at].mean(axis=0) if len(at) else np.zeros(self.vectors.shape[1])
-        logits = mean @ self.weights + self.bias
-        return float(1 / (1 + np.exp(np.clip(logits[0] - logits[1], -50, 50))))
+        return self.scorer()(text)
 
 
 def train_model(texts: list[str], toxic: list[int], rounds: int = ROUNDS) -> SubwordModel:
     """Fit vectors and softmax by full-batch gradient descent with adaptive steps."""
     y = np.array(toxic, dtype=np.int64)
-    bags = [text_bag(text) for text in texts]
+    bags = text_bags(texts)
     seen = np.stack([np.bincount(np.concatenate([b for b, t in zip(bags, y) if t == k] or [np.zeros(0, np.int32)]),
                                  minlength=BUCKETS) for k in (0, 1)]).astype(float)
     totals = np.array([[max(1, np.sum(y == k))] for k in (0, 1)])
@@ -140,8 +157,9 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most BUCKETS vectors
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic = shared.value.scorer()
         for batch in batches:
-            scores = pa.array([shared.value.score(text.as_py()) for text in batch.column(2)], pa.float64())
+            scores = pa.array([toxic(text.as_py()) for text in batch.column(2)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), scores], ["doc_id", "held_out", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

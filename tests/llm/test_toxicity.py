@@ -3,6 +3,10 @@
 import random
 import zlib
 
+import numpy as np
+import pytest
+
+from tallyflow.llm import toxicity
 from tallyflow.llm.toxicity import held_out, score_toxicity, train_model, training_rows
 
 WORDS = [f"{a}{b}{c}" for a in ("ba", "ko", "mi", "tu") for b in ("len", "rat", "sor") for c in ("a", "et", "im", "os")]
@@ -43,3 +47,22 @@ def test_nothing_to_learn_from(spark):
         assert len(scored) == 4 and all(0 <= row.score < 0.5 and row.predicted == 0 for row in scored)
     assert score_toxicity(odd.limit(0), train_model([], [])).collect() == []
     assert odd.where(held_out(odd.doc_id)).count() <= 3
+
+
+def test_words_are_looked_up_once_and_scored_as_whole_bags(monkeypatch):
+    # Made-up words, some with letters outside of ASCII; each is a new word with shared n-grams.
+    texts = ["grublört ßnazwick ba", "balen grublört", "mïra 東京都庁 kolen", "", "kolen kolen balen ßnazwick"]
+    model = toxicity.train_model(texts * 20, [1, 1, 0, 0, 0] * 20)
+    grams = {word: {f"<{word}>", *(f"<{word}>"[i:i + n] for n in (3, 4, 5) for i in range(len(word) + 3 - n))}
+             for text in texts for word in text.split()}
+    asked = []
+    whole = toxicity.subwords
+    monkeypatch.setattr(toxicity, "subwords", lambda word: asked.append(word) or whole(word))
+    score = model.scorer()
+    for text in texts:
+        bag = {zlib.crc32(gram.encode()) % toxicity.BUCKETS for word in text.split() for gram in grams[word]}
+        rows = [row for row, bucket in enumerate(model.buckets.tolist()) if bucket in bag]
+        mean = model.vectors[rows].mean(axis=0) if rows else np.zeros(toxicity.DIMENSIONS)
+        clean, toxic = mean @ model.weights + model.bias
+        assert score(text) == pytest.approx(1 / (1 + np.exp(clean - toxic)), abs=1e-12)
+    assert sorted(asked) == sorted(grams)
