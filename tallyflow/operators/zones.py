@@ -145,7 +145,8 @@ class ZoneIndex:
             hit = F.lit(None).cast("struct<zone_id: int, borough: string>")
         else:
             hit = F.least(*hits) if len(hits) > 1 else F.col(hits[0])
-        out = df.withColumn("_hit", hit).withColumn(zone_id, F.col("_hit.zone_id"))
+        # Generated, so that a filter on the zone is not pushed below, where it would search the polygons again.
+        out = df.withColumn("_hit", F.explode(F.array(hit))).withColumn(zone_id, F.col("_hit.zone_id"))
         if borough:
             out = out.withColumn(borough, F.col("_hit.borough"))
         return out.drop("_hit", *hits)

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators import duration_model
@@ -40,3 +41,32 @@ def test_model_job_reports_held_out_metrics(spark, data_root):
     assert m.n_train > 0 and m.n_test > 0
     # Durations in this table carry little signal; the model must at least not lose to the mean.
     assert m.rmse <= 1.05 * m.baseline_rmse
+
+
+def test_trips_with_equal_features_are_summed_up_without_loss(spark):
+    # Made-up trips: 40 pairs of zones, 3,000 trips, one of them alone in its combination.
+    rng = random.Random(3)
+    rows = [(i % 5, 1, i % 8, i % 5, f"{i % 8}>{i % 5}", 100.0 + 50 * (i % 8) + rng.random() * 500) for i in range(3000)]
+    rows.append((23, 6, 9, 9, "9>9", 77.0))
+    trips = spark.createDataFrame(rows, "pickup_hour int, pickup_dow int, pickup_zone_id int, dropoff_zone_id int, "
+                                        "zone_pair string, duration_s double")
+    grouped = duration_model.grouped(trips).collect()
+    assert len(grouped) == 2 * 40 + 1
+    assert sum(row.weight for row in grouped) == pytest.approx(3001)
+    for guess in (0.0, 444.0):
+        # Squared errors decide the model and its penalty.
+        assert sum(row.weight * (row.duration_s - guess * row.pickup_zone_id) ** 2 for row in grouped) == pytest.approx(
+            sum((row[5] - guess * row[2]) ** 2 for row in rows))
+
+
+def test_predictions_are_those_of_the_model(spark):
+    # Made-up trips; some have categories that were not learnt from, or none.
+    row = "pickup_hour int, pickup_dow int, pickup_zone_id int, dropoff_zone_id int, zone_pair string, duration_s double"
+    known = spark.createDataFrame([(i % 24, i % 7, i % 5, i % 3, f"{i % 5}>{i % 3}", 60.0 + i % 5 * 100 + i % 24) for i in range(500)], row)
+    model = duration_model.fit(known, [0.01])
+    asked = known.limit(50).union(spark.createDataFrame([(3, 2, 77, 1, "77>1", 5.0), (None, 2, None, 1, "1", 5.0)], row))
+    hasher, regression = model.stages
+    both = duration_model.predictions(model.transform(asked), hasher, [regression, regression]).collect()
+    assert len(both) == 52
+    for found in both:
+        assert found.prediction0 == found.prediction1 == pytest.approx(found.prediction)
