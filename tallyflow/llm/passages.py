@@ -3,11 +3,12 @@
 Four hash functions order the five-word shingles of a text.  For each of them a Cartesian
 tree groups all stretches of 46 shingles (50 words) that have the same smallest shingle: one
 compact window stands for all of them.  Two texts that share a passage have windows with the
-same smallest shingle.  A common phrase gives many texts such a window, so the windows of two
-functions that overlap, and the whole stretches whose four smallest shingles are all shared,
-are keys as well.  Every text is compared with the first holder of each of its keys, which
-gives the exact extent of each repeated passage; no two holders of a key are paired otherwise.
-Two texts that only share single windows are compared around these before whole texts are sent.
+same smallest shingle.  A common phrase gives many texts such a window, so the keys of a window
+are its smallest shingle together with the words before it, and with those after it: an edit
+on one side leaves the other key.  Whole stretches are keys as well, as earlier texts may hold
+only parts of a passage.  All keys are shuffled once, and every text is compared with the first
+holder of each of its keys, which gives the exact extent of each repeated passage; no two
+holders of a key are paired otherwise.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.common import free_name, read_corpus_table, saved, whole_text
@@ -27,12 +27,10 @@ PASSAGE_WORDS = 50
 PASSAGE_SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
 HASH_FUNCTIONS = 4
 SIMILARITY = 0.75
-#: Shingles around the smallest one of a window; a passage of 46 with it lies among them.
-SURROUNDINGS = 2 * PASSAGE_SHINGLES - 1
+#: Shingles before or after the smallest one of a window that are part of its key.
+NEIGHBOURS = 5
 #: Of this many whole stretches in a row, one is a key: passages of 57 words or more always have one.
 STRETCH_STEP = 8
-#: Slots of a filter for keys: 16 MB for any corpus.
-FILTER_BITS = 2 ** 27
 #: Texts compared in one block, with the texts they may repeat.
 BLOCK_DOCUMENTS = 64
 #: Shingles of one text whose windows are built together.
@@ -68,74 +66,24 @@ def window_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
         first, last = np.concatenate([first, root + 1]), np.concatenate([root, last])
 
 
-def surroundings(shingles: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """16-bit hashes of the shingles around each place ``at``, 0 outside of ``begin:end``."""
-    places = at[:, None] + np.arange(1 - PASSAGE_SHINGLES, PASSAGE_SHINGLES)
-    inside = (places >= begin[:, None]) & (places < end[:, None])
-    short = np.maximum(shingles >> np.uint64(48), np.uint64(1)).astype(np.uint16)
-    return np.where(inside, short[np.clip(places, 0, len(short) - 1)], np.uint16(0))
+def chosen_stretches(stretches: np.ndarray) -> np.ndarray:
+    """Places of the smallest of any ``STRETCH_STEP`` stretches in a row, which every text that holds these chooses alike.
 
-
-def hold_a_passage(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Whether a passage of ``own`` surroundings is similar to the ``other`` ones, row by row."""
-    # Turned around, each comparison runs over all rows at once.
-    places, others = np.ascontiguousarray(own.T), np.ascontiguousarray(other.T)
-    shared = np.zeros(places.shape, dtype=bool)
-    for k in range(SURROUNDINGS):
-        shared |= places == others[k]
-    shared = np.ascontiguousarray((shared & (places > 0)).T)
-    # A stretch is similar enough if this sum does not fall from its first to its last shingle.
-    sums = np.zeros((len(own), SURROUNDINGS + 1))
-    np.cumsum(shared - 2 * SIMILARITY / (1 + SIMILARITY), axis=1, out=sums[:, 1:])
-    least = np.minimum.accumulate(np.where(shared, sums[:, :-1], np.inf), axis=1)[:, :PASSAGE_SHINGLES]
-    return (shared[:, PASSAGE_SHINGLES - 1:] & (sums[:, PASSAGE_SHINGLES:] >= least - 1e-9)).any(axis=1)
-
-
-def smallest_at_starts(values: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The smallest value of the passage that begins at each place, 0 where no window covers it."""
-    root, first, last = windows
-    begin = np.maximum(first, root - PASSAGE_SHINGLES + 1)
-    sizes = np.minimum(root, last - PASSAGE_SHINGLES) + 1 - begin
-    smallest = np.zeros(len(values), dtype=np.uint64)
-    places = np.arange(sizes.sum()) + np.repeat(begin - (np.cumsum(sizes) - sizes), sizes)
-    smallest[places] = np.repeat(values[root], sizes)
-    return smallest
-
-
-def joint_keys(smallest: list[np.ndarray], stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of windows, of overlapping windows of two functions, and of whole stretches.
-
-    ``smallest`` holds the smallest value at each start for every function, ``stretches`` a
-    hash of the whole stretch there.  Keys of single windows are even, the others odd.
+    Places without a stretch have the largest 64-bit value.
     """
-    fresh = [np.append(True, values[1:] != values[:-1]) for values in smallest]
-    places, keys = [], []
-    for i, values in enumerate(smallest):
-        at = np.flatnonzero(fresh[i] & (values > 0))
-        places.append(at)
-        keys.append(values[at])
-        if i % 2:
-            at = np.flatnonzero((fresh[i] | fresh[i - 1]) & (values > 0) & (smallest[i - 1] > 0))
-            places.append(at)
-            keys.append(mix(values[at] + mix(smallest[i - 1][at])) | np.uint64(1))
     none = np.uint64(2 ** 64 - 1)
-    known = np.where(np.all([values > 0 for values in smallest], axis=0), stretches, none)
-    # The smallest of any few stretches in a row is chosen alike in every text that holds them.
-    padded = np.pad(known, STRETCH_STEP - 1, constant_values=none)
-    least = np.lib.stride_tricks.sliding_window_view(padded, STRETCH_STEP).min(axis=1)
-    chosen = np.lib.stride_tricks.sliding_window_view(least, STRETCH_STEP).max(axis=1) == known
-    at = np.flatnonzero(chosen & (known < none))
-    return np.concatenate([*places, at]), np.concatenate([*keys, known[at] | np.uint64(1)])
-
-
-def compact_windows(docs: DataFrame, held: Broadcast | None = None, around: bool = False) -> DataFrame:
-    """``doc_id`` and ``key`` (hash function and smallest shingle) of every compact window.
-
-    With ``held``, a filter of keys, only windows that pass it count, and the keys of
-    overlapping windows and whole stretches are returned with theirs.  With ``around``, the
-    shingles around the smallest one are returned instead of these.
-    """
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    least = np.pad(stretches, STRETCH_STEP - 1, constant_values=none)
+    for pick in (np.minimum, np.maximum):
+        step = 1
+        while step < STRETCH_STEP:
+            least = pick(least[:-step], least[step:])
+            step *= 2
+    return np.flatnonzero((least == stretches) & (stretches < none))
+
+
+def passage_keys(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``key`` of the places by which texts that share a passage are brought together."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, _, data, offsets in text_blocks(batch.column(1)):
                 words = hash_words(data, offsets)
@@ -149,71 +97,34 @@ def compact_windows(docs: DataFrame, held: Broadcast | None = None, around: bool
                         last.append(min(end, at + PIECE_SHINGLES + PASSAGE_SHINGLES))
                 if not first:
                     continue
-                places, keys, smallest = [], [], []
+                near = np.zeros(len(shingles), dtype=bool)
                 for k in range(HASH_FUNCTIONS):
-                    values = mix(shingles ^ mix(np.array([k + 1], dtype=np.uint64))) & ~np.uint64(1)
-                    found = window_minima(values, np.array(first), np.array(last))
-                    if held is not None:
-                        slot = (values[found[0]] % np.uint64(FILTER_BITS)).astype(np.int64)
-                        found = found[:, (held.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0]
-                    if held is None or around:
-                        places.append(found[0])
-                        keys.append(values[found[0]])
-                    else:
-                        smallest.append(smallest_at_starts(values, found))
-                if smallest:
-                    at, key = joint_keys(smallest, hash_stretches(shingles, PASSAGE_SHINGLES))
-                else:
-                    at, key = np.concatenate(places), np.concatenate(keys)
+                    values = mix(shingles ^ mix(np.array([k + 1], dtype=np.uint64)))
+                    root, begin, end = window_minima(values, np.array(first), np.array(last))
+                    near[root[end - root > NEIGHBOURS]] = True
+                    near[root[root - begin >= NEIGHBOURS] - NEIGHBOURS] = True
+                near = np.flatnonzero(near)
+                # Shingles from each place to the end of its text.
+                left = np.repeat(words.first[:-1] + counts, np.diff(words.first)) - np.arange(len(shingles))
+                whole = np.where(left >= PASSAGE_SHINGLES, hash_stretches(shingles, PASSAGE_SHINGLES), np.uint64(2 ** 64 - 1))
+                chosen = chosen_stretches(whole)
+                at = np.concatenate([near, chosen])
+                key = np.concatenate([hash_stretches(shingles, NEIGHBOURS + 1)[near], whole[chosen]])
                 owner = np.searchsorted(words.first, at, side="right") - 1
-                columns = {"doc_id": batch.column(0).take(pa.array(owner + start)), "key": key.astype(np.int64)}
-                if around:
-                    begin = words.first[owner]
-                    nearby = pa.py_buffer(surroundings(shingles, at, begin, begin + counts[owner]).tobytes())
-                    sizes = pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * (2 * SURROUNDINGS))
-                    columns["around"] = pa.Array.from_buffers(pa.binary(), len(at), [None, sizes, nearby])
-                yield pa.RecordBatch.from_pydict(columns)
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(windows, f"doc_id {id_type}, key long" + (", around binary" if around else ""))
-
+                # A text that repeats itself has the same key many times; one is enough.
+                once = np.sort(np.unique(mix(key + mix(owner.astype(np.uint64))), return_index=True)[1])
+                owner, key = owner[once], key[once]
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": batch.column(0).take(pa.array(owner + start)), "key": key.astype(np.int64)})
 
-def key_filter(keys: DataFrame) -> Broadcast:
-    """A bitmap of the column ``key`` for every task; some other keys pass it too."""
-    slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    held = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part, bitmap in (keys.groupBy(F.shiftright(slot, 15).alias("part"))
-                         .agg(F.bitmap_construct_agg(slot.bitwiseAND(2 ** 15 - 1))).collect()):
-        held[part * 4096:(part + 1) * 4096] = np.frombuffer(bitmap, dtype=np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(held)
+    return docs.mapInArrow(keys, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long")
 
 
 def passage_pairs(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``source_id`` and ``count``: keys of each document that ``source_id`` is the first to hold."""
-    held = key_filter(compact_windows(texts).groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                      .where("first < last"))
-    windows = saved(compact_windows(texts, held), "windows")
-    # Stored, so that the join below has a shuffle of its own on either side and can split frequent keys.
-    holders = saved(windows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-                    .where("source_id < last").select("key", "source_id"), "holders")
-    single = F.col("key").bitwiseAND(1) == 0
-    pairs = saved(windows.join(holders, "key").where("source_id < doc_id").groupBy("doc_id", "source_id").agg(
-        F.count("*").alias("count"), F.every(single).alias("single"), F.collect_set(F.when(single, F.col("key"))).alias("keys")), "pairs")
-    # Most texts that only share single windows have no more than a phrase in common.
-    phrases = pairs.where("single").select("doc_id", "source_id", "count", F.explode("keys").alias("key"))
-    nearby = saved(compact_windows(texts, key_filter(phrases), around=True), "surroundings")
-    both = (phrases.join(nearby, ["doc_id", "key"])
-            .join(nearby.select(F.col("doc_id").alias("source_id"), "key", F.col("around").alias("other")), ["source_id", "key"])
-            .select("doc_id", "source_id", "count", "around", "other"))
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint16).reshape(-1, SURROUNDINGS)
-                          for k in ("around", "other"))
-            yield batch.select([0, 1, 2]).filter(pa.array(hold_a_passage(own, other)))
-
-    kept = both.mapInArrow(alike, both.select("doc_id", "source_id", "count").schema)
-    return pairs.where("not single").select("doc_id", "source_id", "count").unionByName(kept.distinct())
+    holders = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (passage_keys(texts).withColumn("source_id", F.first("doc_id").over(holders))
+            .where("source_id < doc_id").groupBy("doc_id", "source_id").count())
 
 
 def similar_stretches(shared: np.ndarray) -> list[tuple[int, int]]:
@@ -242,7 +153,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("doc_id"), whole_text(F.col(text_column)).alias("text")))
-    # One shared window is enough: an edited passage may have no other.
+    # One shared key is enough: an edited passage may have no other.
     pairs = saved(passage_pairs(texts), "pairs")
     # Documents with the same main source are compared together: each text is sent once, and
     # sources once for each block.

@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyflow import session
 from tallyflow.llm import (
     benchmark_index, bpe, exact_repeats, licenses, near_copies, page_text, passages, quality, shards, toxicity,
 )
@@ -167,6 +168,23 @@ def test_edited_passages_that_share_one_window(spark):
     assert found == {(k + 1, k) for k in range(0, len(texts), 2)}
 
 
+def test_common_phrases_are_not_stored(spark, tmp_path, monkeypatch):
+    # Every text is made up of common phrases with words of its own between them; only the last two share a passage.
+    phrases = [prose(20000 + k, 7) for k in range(40)]
+    texts = [" ".join(f"{phrases[(i * 7 + k * k) % 40]} {prose(30000 + i * 20 + k, 20)}" for k in range(20)) for i in range(300)]
+    texts += [f"{prose(40001, 80)} {SHARED}", f"{prose(40002, 80)} {SHARED}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))
+    assert [(r.doc_id, r.source_id) for r in passages.repeated_passages(docs).collect()] == [(301, 300)]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 20
+
+
+def test_texts_that_repeat_themselves_have_each_key_once(spark):
+    texts = ["word " * 400, (prose(50000, 30) + " ") * 20, "word " * 400]
+    keys = passages.passage_keys(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id for row in keys} == {0, 1, 2} and len(keys) == len(set(keys))
+
+
 def test_encoding_matches_the_tokenizer_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = bpe.read_ranks(path)
