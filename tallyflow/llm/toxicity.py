document_toxicity (op3_toxicity): build no sets for words without known subwords

Symptom: Scoring texts took nearly all CPU time of document_toxicity, and most of it went into the subwords of words that a task had not met before.
Evidence: In a profile of 8,000 texts, 8.4 of 15.2 s went into 345,000 new words. Each built a set of some 25 subwords and left another set behind, though 7 of 10 words have no subword that the model knows.
Fix: Subwords are listed and looked up directly, without a set of their own. For each word only the rows of its known subwords are remembered, and nothing for most words.
Effect: at 0.6 GB of input CPU 553 -> 527 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4451 -> 3412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 110 -> 72 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 337 -> 292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,10 +12,10 @@ holds only subwords whose frequency differs between the classes of the training
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +40,13 @@ WORD = re.compile(r"[^\W_]+")
 KNOWN_WORDS = 200_000
 
 
-def subwords(word: str) -> set[int]:
-    """Buckets of a word and of its character n-grams, with marks for its ends."""
+def subwords(word: str) -> list[int]:
+    """Buckets of a word and of its character n-grams, with marks for its ends; some may repeat."""
     marked = f"<{word}>".encode()
     # Where characters begin, so that n-grams are cut from the bytes.
     at = range(len(marked)) if word.isascii() else [i for i, byte in enumerate(marked) if byte & 0xC0 != 0x80]
     at = [*at, len(marked)]
-    grams = [marked[i:j] for n in NGRAMS for i, j in zip(at, at[n:])]
-    return {crc % BUCKETS for crc in map(zlib.crc32, [marked, *grams])}
+    return [crc32(marked) % BUCKETS, *[crc32(marked[i:j]) % BUCKETS for n in NGRAMS for i, j in zip(at, at[n:])]]
 
 
 def text_bags(texts: list[str]) -> list[np.ndarray]:
@@ -65,15 +64,14 @@ class SubwordModel(NamedTuple):
     def scorer(self) -> Callable[[str], float]:
         """A function that gives the probability of the toxic class for a text.
 
-        Of the subwords of a word it remembers only those that the model knows, few or none.
+        Of the subwords of a word it remembers only the rows of those that the model knows, few or none.
         """
         rows = {bucket: row for row, bucket in enumerate(self.buckets.tolist())}
         inside = frozenset(rows)
-        known = lru_cache(maxsize=KNOWN_WORDS)(lambda word: inside.intersection(subwords(word)))
+        known = lru_cache(maxsize=KNOWN_WORDS)(lambda word: tuple(map(rows.get, inside.intersection(subwords(word)))))
 
         def score(text: str) -> float:
-            bag = set().union(*map(known, set(WORD.findall(text.lower()))))
-            at = sorted(rows[bucket] for bucket in bag)
+            at = sorted(set().union(*map(known, set(WORD.findall(text.lower())))))
             mean = self.vectors[at].mean(axis=0) if at else np.zeros(self.vectors.shape[1])
             logits = mean @ self.weights + self.bias
             return float(1 / (1 + np.exp(np.clip(logits[0] - logits[1], -50, 50))))

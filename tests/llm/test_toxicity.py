@@ -66,3 +66,15 @@ def test_words_are_looked_up_once_and_scored_as_whole_bags(monkeypatch):
         clean, toxic = mean @ model.weights + model.bias
         assert score(text) == pytest.approx(1 / (1 + np.exp(clean - toxic)), abs=1e-12)
     assert sorted(asked) == sorted(grams)
+
+
+def test_subwords_of_short_repeating_and_accented_words():
+    # Made-up words; a repeated n-gram is looked up as often as it occurs and counts once in a bag.
+    def buckets(*grams):
+        return sorted(zlib.crc32(gram.encode()) % toxicity.BUCKETS for gram in grams)
+
+    assert sorted(toxicity.subwords("a")) == buckets("<a>", "<a>")
+    assert sorted(toxicity.subwords("ßé")) == buckets("<ßé>", "<ßé", "ßé>", "<ßé>")
+    repeated = ["<aaaa>", "<aa", "aaa", "aaa", "aa>", "<aaa", "aaaa", "aaa>", "<aaaa", "aaaa>"]
+    assert sorted(toxicity.subwords("aaaa")) == buckets(*repeated)
+    assert [bag.tolist() for bag in toxicity.text_bags(["AAAA aaaa", ""])] == [sorted(set(buckets(*repeated))), []]
